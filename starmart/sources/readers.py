@@ -54,7 +54,7 @@ def read_code_list(spark: SparkSession, path: str, header: bool = False) -> Data
     names the column.  Code lists are small files, so each file is read whole by one task,
     which is what makes "first line" well defined.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
     exploded = files.select(F.posexplode(lines).alias("line_no", "value"))
     if header:
