@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from starmart.schemas import schema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.functions import (
     collapse_placeholders,
@@ -25,7 +25,7 @@ from starmart.operators.union import union_by_position
 from starmart.sources.readers import list_batch_folders, read_parquet, typed_empty_table
 
 # The declared 28-column raw arrivals schema, in export order.
-RAW_ARRIVALS_SCHEMA = StructType.fromDDL(
+RAW_ARRIVALS_SCHEMA = schema(
     "cicid double, i94yr double, i94mon double, i94city double, i94res double, i94port string, "
     "arrdate double, i94mode double, i94addr string, depdate double, i94bir double, i94visa double, "
     "count double, dtadfile string, visapost string, occup string, entdepa string, entdepd string, "
@@ -42,7 +42,7 @@ DROPPED_ARRIVAL_COLUMNS = ("count", "occup", "entdepu", "insnum")
 # Text written in place of a missing or unreadable date in the fact's text date columns.
 MISSING_DATE = "01-01-1901"
 
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA = schema(
     "ID int, year int, month int, city string, res int, port string, arrival_date date, "
     "arrival_mode int, us_address_state string, departure_date string, age int, visa_code int, "
     "date_file_added string, loc_visa_issued string, arrival_flag string, departure_flag string, "
@@ -143,3 +143,8 @@ def arrival_batch_paths(spark: SparkSession, source_dir: str) -> list[str]:
 def staged_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged (uncleaned, unioned) arrivals of a source folder (lazy)."""
     return staged_arrivals(spark, arrival_batch_paths(spark, source_dir))
+
+
+def build_fact_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrivals fact of a source folder (every batch, cleaned; lazy)."""
+    return fact_from_sources(spark, source_dir)

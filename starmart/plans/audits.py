@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_date, sas_days_to_date, strip_whitespace
 from starmart.operators import quality
 from starmart.operators.lookup import broadcast_if_small
-from starmart.operators.union import align_batch
 from starmart.plans.arrivals import (
     FACT_COLUMNS,
     MISSING_DATE,
     RAW_ARRIVALS_SCHEMA,
     SURPLUS_ARRIVAL_COLUMNS,
     arrival_batch_paths,
-    build_fact,
     fact_from_sources,
     fact_projection,
     staged_from_sources,

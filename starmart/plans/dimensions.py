@@ -5,9 +5,8 @@ Each builder is one projection over its source: no shuffle, one output row per i
 
 from __future__ import annotations
 
+from starmart.schemas import schema
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.functions import (
     collapse_placeholders,
@@ -22,21 +21,21 @@ from starmart.functions import (
 from starmart.operators.columns import normalize_headers
 from starmart.sources.readers import read_parquet
 
-AIRPORT_SCHEMA = StructType.fromDDL(
+AIRPORT_SCHEMA = schema(
     "ident string, type string, name string, elevation_ft int, continent string, iso_country string, "
     "iso_region string, municipality string, gps_code string, iata_code string, local_code string, "
     "lon string, lat string"
 )
-CITY_DEMOGRAPHICS_SCHEMA = StructType.fromDDL(
+CITY_DEMOGRAPHICS_SCHEMA = schema(
     "city string, state string, median_age float, male_population int, female_population int, "
     "total_population int, num_veterans int, num_foreign_born int, avg_hhd_size float, "
     "state_code string, race string"
 )
-PORT_SCHEMA = StructType.fromDDL("port string, city string, state string")
-CITY_RES_SCHEMA = StructType.fromDDL("city_res string, city_res_desc string")
-MODE_SCHEMA = StructType.fromDDL("arrival_mode string, arrival_mode_desc string")
-STATE_SCHEMA = StructType.fromDDL("us_address_state string, state_desc string")
-VISA_SCHEMA = StructType.fromDDL("visa_code string, visa_desc string")
+PORT_SCHEMA = schema("port string, city string, state string")
+CITY_RES_SCHEMA = schema("city_res string, city_res_desc string")
+MODE_SCHEMA = schema("arrival_mode string, arrival_mode_desc string")
+STATE_SCHEMA = schema("us_address_state string, state_desc string")
+VISA_SCHEMA = schema("visa_code string, visa_desc string")
 
 # Raw source table of each code list, and the two column names of the dimension built from it.
 CODE_LISTS = {

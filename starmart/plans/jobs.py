@@ -36,6 +36,7 @@ from starmart.sources.readers import (
     read_tsv,
     typed_empty_table,
 )
+from starmart.schemas import schema
 from starmart.sources.sinks import overwrite_partitions, path_exists, write_clustered, write_single_file
 
 
@@ -408,8 +409,8 @@ def read_incremental_staging(spark: SparkSession, staging_path: str) -> DataFram
     """The incrementally staged arrivals under the declared schema (empty if nothing is staged)."""
     if not path_exists(spark, staging_path):
         return typed_empty_table(spark, RAW_ARRIVALS_SCHEMA)
-    schema = StructType(RAW_ARRIVALS_SCHEMA.fields + [StructType.fromDDL(f"{BATCH_COLUMN} string").fields[0]])
-    return read_parquet(spark, staging_path, schema=schema).select(*RAW_ARRIVALS_SCHEMA.fieldNames())
+    with_batch = StructType(RAW_ARRIVALS_SCHEMA.fields + [schema(f"{BATCH_COLUMN} string").fields[0]])
+    return read_parquet(spark, staging_path, schema=with_batch).select(*RAW_ARRIVALS_SCHEMA.fieldNames())
 
 
 def stage_arrivals_job(spark: SparkSession, arrivals_prefix: str, staging_path: str, profile_path: str | None = None) -> DataFrame:

@@ -22,10 +22,10 @@ from starmart.plans.star import (
     label_residence,
     label_visa,
     summarize_arrivals,
-    label_mode,
 )
 
-ROWS = F.count(F.lit(1))
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 def stay_days(fact: DataFrame | None = None) -> Column:
@@ -39,7 +39,7 @@ def stay_by_visa(fact: DataFrame) -> DataFrame:
     """Per (year, visa type): rows, rows with a stay, and mean, shortest and longest stay."""
     stay = stay_days()
     return fact.groupBy("year", "visa_type").agg(
-        ROWS.alias("n_arrivals"),
+        _rows().alias("n_arrivals"),
         F.count(stay).alias("n_departed"),
         F.avg(stay).alias("avg_stay"),
         F.min(stay).cast("int").alias("min_stay"),
@@ -58,7 +58,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, fractions: dict[str
     Values are counted per group first, so the running sum runs over distinct values only.
     Integer arithmetic decides the threshold exactly.
     """
-    counts = df.groupBy(group, value).agg(ROWS.alias("_n"))
+    counts = df.groupBy(group, value).agg(_rows().alias("_n"))
     w = Window.partitionBy(group).orderBy(value)
     cum = counts.select(
         group,
@@ -88,7 +88,7 @@ def stay_length_percentiles_by_residence(spark: SparkSession, source_dir: str) -
 def age_bands(fact: DataFrame, dim_visa: DataFrame, width: int = 10) -> DataFrame:
     """Arrivals per visa label and age band (ages below zero left out)."""
     band = (F.floor(F.col("age") / width) * width).cast("int")
-    counted = fact.where(F.col("age") >= 0).groupBy("visa_code", band.alias("band_start")).agg(ROWS.alias("arrivals"))
+    counted = fact.where(F.col("age") >= 0).groupBy("visa_code", band.alias("band_start")).agg(_rows().alias("arrivals"))
     labeled = label_visa(counted, dim_visa)
     return labeled.groupBy("visa_desc", "band_start").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 
@@ -105,7 +105,7 @@ def share_within(counts: DataFrame, count_col: str, *within: str) -> Column:
 
 def gender_mix(fact: DataFrame) -> DataFrame:
     """Arrivals per (residence, gender) and the gender's share of the residence's arrivals."""
-    counts = fact.groupBy("res", "gender").agg(ROWS.alias("arrivals"))
+    counts = fact.groupBy("res", "gender").agg(_rows().alias("arrivals"))
     return counts.withColumn("share", share_within(counts, "arrivals", "res"))
 
 
@@ -116,7 +116,7 @@ def gender_mix_by_residence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_per_resident(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Arrivals per destination state against the summed population of its surveyed cities."""
-    arrivals = fact.groupBy("us_address_state").agg(ROWS.alias("arrivals"))
+    arrivals = fact.groupBy("us_address_state").agg(_rows().alias("arrivals"))
     population = (
         demographics_per_city(dim_city)
         .groupBy(F.col("_state_code").alias("_pop_state"))
@@ -137,7 +137,7 @@ AIR = 1
 
 def airline_share(fact: DataFrame) -> DataFrame:
     """Each carrier's arrivals and share of air arrivals per (year, month)."""
-    counts = fact.where(F.col("arrival_mode") == AIR).groupBy("year", "month", "airline").agg(ROWS.alias("arrivals"))
+    counts = fact.where(F.col("arrival_mode") == AIR).groupBy("year", "month", "airline").agg(_rows().alias("arrivals"))
     return counts.withColumn("share", share_within(counts, "arrivals", "year", "month"))
 
 
@@ -148,7 +148,7 @@ def airline_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_port_counts(fact: DataFrame) -> DataFrame:
     """Arrivals per (port, arrival_date)."""
-    return fact.groupBy("port", "arrival_date").agg(ROWS.alias("arrivals"))
+    return fact.groupBy("port", "arrival_date").agg(_rows().alias("arrivals"))
 
 
 def rolling_daily(fact: DataFrame, days: int = 7) -> DataFrame:
@@ -171,7 +171,7 @@ def month_over_month(fact: DataFrame, first: tuple[int, int] = (2016, 1), last:
     monthly = (
         fact.where(index.between(lo, hi))
         .groupBy("port", year.alias("year"), month.alias("month"))
-        .agg(ROWS.alias("arrivals"))
+        .agg(_rows().alias("arrivals"))
         .withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
     )
     prev_window = Window.partitionBy("port").orderBy("_m").rangeBetween(-1, -1)
@@ -188,7 +188,7 @@ def port_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_profile(fact: DataFrame) -> DataFrame:
     """Arrivals per port and weekday (1 Monday to 7 Sunday), with the weekday's share of the port."""
-    counts = fact.groupBy("port", (F.weekday("arrival_date") + 1).alias("weekday")).agg(ROWS.alias("arrivals"))
+    counts = fact.groupBy("port", (F.weekday("arrival_date") + 1).alias("weekday")).agg(_rows().alias("arrivals"))
     return counts.withColumn("share", share_within(counts, "arrivals", "port"))
 
 
@@ -199,7 +199,7 @@ def port_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def by_airport_region(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Arrivals and distinct ports per region of the airport serving the port (NULL: no airport)."""
-    per_port = fact.groupBy("port").agg(ROWS.alias("_n"))
+    per_port = fact.groupBy("port").agg(_rows().alias("_n"))
     located = left_lookup(per_port, F.col("port"), airport_per_code(dim_airport), "_iata_key")
     return located.groupBy("airport_region").agg(
         F.sum("_n").cast("bigint").alias("arrivals"), F.count_distinct("port").alias("ports")
@@ -214,7 +214,7 @@ def arrivals_by_airport_region(spark: SparkSession, source_dir: str) -> DataFram
 def port_month_counts(fact: DataFrame, dim_port: DataFrame) -> DataFrame:
     """Arrivals and distinct travellers per (port, year, month), with the port's city and state."""
     counts = fact.groupBy("port", "year", "month").agg(
-        ROWS.alias("arrivals"), F.count_distinct("admission_number").alias("travellers")
+        _rows().alias("arrivals"), F.count_distinct("admission_number").alias("travellers")
     )
     labeled = label_port(counts, dim_port)
     return labeled.select("port", "year", "month", "port_city", "port_state", "arrivals", "travellers")
@@ -227,7 +227,7 @@ def arrivals_by_port_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def residence_year(fact: DataFrame, dim_cit_res: DataFrame) -> DataFrame:
     """Arrivals per (residence, year), the residence label, and its share of the year."""
-    counts = fact.groupBy("res", "year").agg(ROWS.alias("arrivals"))
+    counts = fact.groupBy("res", "year").agg(_rows().alias("arrivals"))
     counts = counts.withColumn("share", share_within(counts, "arrivals", "year"))
     return label_residence(counts, dim_cit_res).select("res", "year", "res_desc", "arrivals", "share")
 
@@ -239,7 +239,7 @@ def arrivals_by_residence_year(spark: SparkSession, source_dir: str) -> DataFram
 
 def top_ports(fact: DataFrame, dim_port: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest ports per year (ties by port code), with their city and state."""
-    counts = fact.groupBy("year", "port").agg(ROWS.alias("arrivals"))
+    counts = fact.groupBy("year", "port").agg(_rows().alias("arrivals"))
     order = Window.partitionBy("year").orderBy(F.col("arrivals").desc(), F.col("port").asc_nulls_last())
     ranked = counts.withColumn("port_rank", F.row_number().over(order)).where(F.col("port_rank") <= k)
     labeled = label_port(ranked, dim_port)
@@ -253,7 +253,7 @@ def top_ports_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_residences(fact: DataFrame, dim_cit_res: DataFrame, k: int = 5) -> DataFrame:
     """Per port, the ``k`` residence codes sending most arrivals, with their share of the port."""
-    counts = fact.groupBy("port", "res").agg(ROWS.alias("arrivals"))
+    counts = fact.groupBy("port", "res").agg(_rows().alias("arrivals"))
     counts = counts.withColumn("share_of_port", share_within(counts, "arrivals", "port"))
     order = Window.partitionBy("port").orderBy(F.col("arrivals").desc(), F.col("res").asc_nulls_last())
     ranked = counts.withColumn("res_rank", F.row_number().over(order)).where(F.col("res_rank") <= k)
@@ -290,7 +290,7 @@ MONTHS = list(range(1, 13))
 
 def residence_months(fact: DataFrame, dim_cit_res: DataFrame) -> DataFrame:
     """One row per residence code: arrivals in each calendar month (both years together) and in total."""
-    wide = fact.groupBy("res").pivot("month", MONTHS).agg(ROWS)
+    wide = fact.groupBy("res").pivot("month", MONTHS).agg(_rows())
     months = [F.coalesce(F.col(str(m)), F.lit(0)).cast("bigint").alias(f"m{m:02d}") for m in MONTHS]
     wide = wide.select("res", *months)
     total = sum((F.col(f"m{m:02d}") for m in MONTHS), F.lit(0)).cast("bigint")
@@ -305,7 +305,7 @@ def residence_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def travellers_by_port(fact: DataFrame) -> DataFrame:
     """Exact distinct admission numbers and rows per (port, year)."""
-    return fact.groupBy("port", "year").agg(F.count_distinct("admission_number").alias("travellers"), ROWS.alias("arrivals"))
+    return fact.groupBy("port", "year").agg(F.count_distinct("admission_number").alias("travellers"), _rows().alias("arrivals"))
 
 
 def distinct_travellers_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
