@@ -148,3 +148,57 @@ def staged_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_fact_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arrivals fact of a source folder (every batch, cleaned; lazy)."""
     return fact_from_sources(spark, source_dir)
+
+
+# Reference SQL (DuckDB) for the staged arrivals: the drifted batch matched to the declared
+# columns by position, its surplus columns left out and its numbers widened.
+STAGED_ARRIVALS_SQL = """
+SELECT cicid, i94yr, i94mon, i94city, i94res, i94port, arrdate, i94mode, i94addr, depdate, i94bir,
+       i94visa, "count", dtadfile, visapost, occup, entdepa, entdepd, entdepu, matflag, biryear,
+       dtaddto, gender, insnum, airline, admnum, fltno, visatype
+FROM arrival_records
+UNION ALL
+SELECT CAST(cicid AS DOUBLE), CAST(i94yr AS DOUBLE), CAST(i94mon AS DOUBLE), i94cit, i94res, i94port,
+       arrdate, i94mode, i94addr, depdate, i94bir, i94visa, "count", CAST(dtadfile AS VARCHAR),
+       visapost, occup, entdepa, entdepd, entdepu, matflag, biryear, dtaddto, gender, insnum,
+       airline, CAST(admnum AS DOUBLE), fltno, visatype
+FROM arrival_records_drift
+"""
+
+# Reference SQL (DuckDB) for the arrivals fact.  Integer conversion truncates, junk gives NULL.
+FACT_ARRIVALS_SQL = f"""
+WITH staged AS ({STAGED_ARRIVALS_SQL}),
+texts AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(dtadfile, '[0-9]{{1,7}}') THEN lpad(dtadfile, 8, '0') ELSE dtadfile END AS filed_text,
+    CASE WHEN regexp_full_match(dtaddto, '[0-9]{{1,7}}') THEN lpad(dtaddto, 8, '0') ELSE dtaddto END AS admit_text
+  FROM staged
+)
+SELECT
+  TRY_CAST(trunc(cicid) AS INTEGER) AS ID,
+  TRY_CAST(trunc(i94yr) AS INTEGER) AS year,
+  TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
+  COALESCE(CAST(TRY_CAST(trunc(i94city) AS INTEGER) AS VARCHAR), 'X') AS city,
+  TRY_CAST(trunc(i94res) AS INTEGER) AS res,
+  i94port AS port,
+  DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+  TRY_CAST(trunc(i94mode) AS INTEGER) AS arrival_mode,
+  COALESCE(i94addr, 'XX') AS us_address_state,
+  COALESCE(strftime(DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER), '%Y-%m-%d'), '01-01-1901') AS departure_date,
+  COALESCE(TRY_CAST(trunc(i94bir) AS INTEGER), 0) AS age,
+  TRY_CAST(trunc(i94visa) AS INTEGER) AS visa_code,
+  COALESCE(strftime(CASE WHEN regexp_full_match(filed_text, '[0-9]{{8}}') THEN CAST(try_strptime(filed_text, '%Y%m%d') AS DATE) END, '%Y-%m-%d'), '01-01-1901') AS date_file_added,
+  COALESCE(visapost, 'XXX') AS loc_visa_issued,
+  COALESCE(entdepa, 'X') AS arrival_flag,
+  COALESCE(entdepd, 'X') AS departure_flag,
+  COALESCE(matflag, 'X') AS match_flag,
+  COALESCE(CAST(TRY_CAST(trunc(biryear) AS INTEGER) AS VARCHAR), '9999') AS birth_year,
+  COALESCE(strftime(CASE WHEN regexp_full_match(admit_text, '[0-9]{{8}}') THEN CAST(try_strptime(admit_text, '%d%m%Y') AS DATE) END, '%Y-%m-%d'), '01-01-1901') AS date_admitted_to,
+  TRY_CAST(trunc(admnum) AS BIGINT) AS admission_number,
+  COALESCE(fltno, '00000') AS flight_number,
+  visatype AS visa_type,
+  CASE WHEN gender IS NULL OR gender IN ('U', 'X') THEN 'X' ELSE gender END AS gender,
+  COALESCE(airline, 'XX') AS airline
+FROM texts
+WHERE TRY_CAST(trunc(i94mode) AS INTEGER) IS NOT NULL
+"""

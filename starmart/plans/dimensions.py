@@ -171,3 +171,47 @@ def build_dim_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_dim_visa_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The visa dimension built from ``visa_codes``."""
     return dim_from_sources(spark, source_dir, "dim_visa")
+
+
+def _code_dim_sql(source: str, key: str, label: str) -> str:
+    return (
+        f"SELECT replace(string_split(value, '=')[1], '''', '') AS {key}, "
+        f"replace(string_split(value, '=')[2], '''', '') AS {label} FROM {source}"
+    )
+
+
+# Reference SQL (DuckDB) for each dimension built from its raw table.
+DIM_AIRPORT_SQL = """
+SELECT ident, type, name,
+       COALESCE(TRY_CAST(trunc(TRY_CAST(elevation_ft AS DECIMAL(38, 18))) AS INTEGER), 0) AS elevation_ft,
+       continent, iso_country, iso_region,
+       COALESCE(municipality, 'Unknown') AS municipality,
+       COALESCE(gps_code, 'XXXX') AS gps_code,
+       CASE WHEN iata_code IS NULL OR iata_code = '0' THEN 'XXX' ELSE iata_code END AS iata_code,
+       COALESCE(local_code, 'XXX') AS local_code,
+       string_split(coordinates, ',')[1] AS lon,
+       string_split(coordinates, ',')[2] AS lat
+FROM airport_codes
+"""
+DIM_CITY_DEMOGRAPHICS_SQL = """
+SELECT city, state,
+       TRY_CAST(median_age AS FLOAT) AS median_age,
+       COALESCE(TRY_CAST(trunc(TRY_CAST(male_population AS DECIMAL(38, 18))) AS INTEGER), 0) AS male_population,
+       COALESCE(TRY_CAST(trunc(TRY_CAST(female_population AS DECIMAL(38, 18))) AS INTEGER), 0) AS female_population,
+       TRY_CAST(trunc(TRY_CAST(total_population AS DECIMAL(38, 18))) AS INTEGER) AS total_population,
+       COALESCE(TRY_CAST(trunc(TRY_CAST(number_of_veterans AS DECIMAL(38, 18))) AS INTEGER), 0) AS num_veterans,
+       COALESCE(TRY_CAST(trunc(TRY_CAST(foreign_born AS DECIMAL(38, 18))) AS INTEGER), 0) AS num_foreign_born,
+       COALESCE(TRY_CAST(average_household_size AS FLOAT), CAST(0 AS FLOAT)) AS avg_hhd_size,
+       state_code, race
+FROM city_demographics
+"""
+DIM_PORT_SQL = """
+SELECT replace(port, '''', '') AS port,
+       string_split(replace(city_state, '''', ''), ',')[1] AS city,
+       COALESCE(trim(string_split(replace(city_state, '''', ''), ',')[2]), 'XX') AS state
+FROM port_codes
+"""
+DIM_CITY_RES_SQL = _code_dim_sql("residence_codes", "city_res", "city_res_desc")
+DIM_MODE_SQL = _code_dim_sql("mode_codes", "arrival_mode", "arrival_mode_desc")
+DIM_STATE_SQL = _code_dim_sql("state_codes", "us_address_state", "state_desc")
+DIM_VISA_SQL = _code_dim_sql("visa_codes", "visa_code", "visa_desc")

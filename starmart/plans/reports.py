@@ -311,3 +311,148 @@ def travellers_by_port(fact: DataFrame) -> DataFrame:
 def distinct_travellers_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact number of distinct admission numbers arriving at each port each year."""
     return travellers_by_port(fact_from_sources(spark, source_dir))
+
+
+# Reference SQL (DuckDB) for the reports.
+def _with(extra: str = "") -> str:
+    from starmart.plans.star import _label_ctes
+
+    return f"WITH {_label_ctes()}{extra}\n"
+
+
+_STAY_SQL = (
+    "CASE WHEN f.departure_date <> '01-01-1901' AND CAST(f.departure_date AS DATE) >= f.arrival_date "
+    "THEN datediff('day', f.arrival_date, CAST(f.departure_date AS DATE)) END"
+)
+
+STAY_LENGTH_BY_VISA_SQL = _with() + f"""
+SELECT year, visa_type, count(*) AS n_arrivals, count(stay) AS n_departed, avg(stay) AS avg_stay,
+       CAST(min(stay) AS INTEGER) AS min_stay, CAST(max(stay) AS INTEGER) AS max_stay
+FROM (SELECT f.*, {_STAY_SQL} AS stay FROM fact f) GROUP BY ALL
+"""
+
+STAY_LENGTH_PERCENTILES_BY_RESIDENCE_SQL = _with(
+    f", stays AS (SELECT f.res, {_STAY_SQL} AS stay FROM fact f)"
+) + """
+SELECT s.res, r.res_desc, count(*) AS n_stays,
+       CAST(quantile_disc(stay, 0.5) AS INTEGER) AS p50, CAST(quantile_disc(stay, 0.9) AS INTEGER) AS p90
+FROM stays s LEFT JOIN res_l r ON CAST(s.res AS VARCHAR) = r.k
+WHERE stay IS NOT NULL GROUP BY s.res, r.res_desc
+"""
+
+AGE_BANDS_BY_VISA_SQL = _with() + """
+SELECT v.visa_desc, CAST(floor(f.age / 10) * 10 AS INTEGER) AS band_start, count(*) AS arrivals
+FROM fact f LEFT JOIN visa_l v ON CAST(f.visa_code AS VARCHAR) = v.k
+WHERE f.age >= 0 GROUP BY ALL
+"""
+
+GENDER_MIX_BY_RESIDENCE_SQL = _with() + """
+SELECT res, gender, count(*) AS arrivals, count(*) / sum(count(*)) OVER (PARTITION BY res) AS share
+FROM fact GROUP BY res, gender
+"""
+
+
+def _population_sql() -> str:
+    from starmart.plans.star import _city_figures_sql
+
+    return f", pop AS (SELECT _state_code, CAST(sum(total_population) AS BIGINT) AS population FROM ({_city_figures_sql()}) GROUP BY 1)"
+
+
+ARRIVALS_PER_RESIDENT_BY_STATE_SQL = _with(_population_sql()) + """
+SELECT a.us_address_state, a.arrivals, p.population,
+       CASE WHEN p.population <> 0 THEN a.arrivals * 1000.0 / p.population END AS per_1000
+FROM (SELECT us_address_state, count(*) AS arrivals FROM fact GROUP BY 1) a
+LEFT JOIN pop p ON a.us_address_state = p._state_code
+"""
+
+AIRLINE_MONTHLY_SHARE_SQL = _with() + """
+SELECT year, month, airline, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share
+FROM fact WHERE arrival_mode = 1 GROUP BY year, month, airline
+"""
+
+PORT_DAILY_ROLLING_AVERAGE_SQL = _with() + """
+SELECT d.port, d.arrival_date, d.arrivals,
+       (SELECT sum(e.arrivals) FROM (SELECT port, arrival_date, count(*) AS arrivals FROM fact GROUP BY 1, 2) e
+        WHERE e.port = d.port AND e.arrival_date BETWEEN d.arrival_date - INTERVAL 6 DAY AND d.arrival_date) / 7.0 AS rolling_7d
+FROM (SELECT port, arrival_date, count(*) AS arrivals FROM fact GROUP BY 1, 2) d
+"""
+
+PORT_MONTH_OVER_MONTH_SQL = _with(
+    ", m AS (SELECT port, year(arrival_date) AS year, month(arrival_date) AS month, count(*) AS arrivals FROM fact "
+    "WHERE arrival_date >= DATE '2016-01-01' AND arrival_date < DATE '2018-01-01' GROUP BY 1, 2, 3)"
+) + """
+SELECT m.port, m.year, m.month, m.arrivals,
+       CASE WHEN m.year = 2016 AND m.month = 1 THEN NULL ELSE COALESCE(p.arrivals, 0) END AS prev_arrivals,
+       m.arrivals - (CASE WHEN m.year = 2016 AND m.month = 1 THEN NULL ELSE COALESCE(p.arrivals, 0) END) AS change,
+       CASE WHEN COALESCE(p.arrivals, 0) <> 0 AND NOT (m.year = 2016 AND m.month = 1)
+            THEN (m.arrivals - p.arrivals) / p.arrivals END AS pct_change
+FROM m LEFT JOIN m p ON p.port = m.port AND p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
+PORT_WEEKDAY_PROFILE_SQL = _with() + """
+SELECT port, isodow(arrival_date) AS weekday, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY port) AS share
+FROM fact GROUP BY port, isodow(arrival_date)
+"""
+
+
+def _airport_ctes() -> str:
+    from starmart.plans.star import _airport_sql
+
+    return f", airport AS ({_airport_sql()})"
+
+
+ARRIVALS_BY_AIRPORT_REGION_SQL = _with(_airport_ctes()) + """
+SELECT a.airport_region, count(*) AS arrivals, count(DISTINCT f.port) AS ports
+FROM fact f LEFT JOIN airport a ON f.port = a._iata_key GROUP BY 1
+"""
+
+ARRIVALS_BY_PORT_MONTH_SQL = _with() + """
+SELECT f.port, f.year, f.month, p.port_city, p.port_state, count(*) AS arrivals,
+       count(DISTINCT f.admission_number) AS travellers
+FROM fact f LEFT JOIN port_l p ON f.port = p._port_key GROUP BY ALL
+"""
+
+ARRIVALS_BY_RESIDENCE_YEAR_SQL = _with() + """
+SELECT f.res, f.year, r.res_desc, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY f.year) AS share
+FROM fact f LEFT JOIN res_l r ON CAST(f.res AS VARCHAR) = r.k GROUP BY f.res, f.year, r.res_desc
+"""
+
+TOP_PORTS_PER_YEAR_SQL = _with() + """
+SELECT t.year, t.port_rank, t.port, p.port_city, p.port_state, t.arrivals FROM (
+  SELECT year, port, count(*) AS arrivals,
+         row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, port) AS port_rank
+  FROM fact GROUP BY year, port) t
+LEFT JOIN port_l p ON t.port = p._port_key WHERE t.port_rank <= 10
+"""
+
+TOP_RESIDENCES_PER_PORT_SQL = _with() + """
+SELECT t.port, t.res_rank, t.res, r.res_desc, t.arrivals, t.share_of_port FROM (
+  SELECT port, res, count(*) AS arrivals,
+         count(*) / sum(count(*)) OVER (PARTITION BY port) AS share_of_port,
+         row_number() OVER (PARTITION BY port ORDER BY count(*) DESC, res) AS res_rank
+  FROM fact GROUP BY port, res) t
+LEFT JOIN res_l r ON CAST(t.res AS VARCHAR) = r.k WHERE t.res_rank <= 5
+"""
+
+ARRIVALS_ROLLUP_YEAR_VISA_MODE_SQL = _with(
+    ", labeled AS (SELECT f.year, v.visa_desc, m.arrival_mode_desc FROM fact f "
+    "LEFT JOIN visa_l v ON CAST(f.visa_code AS VARCHAR) = v.k LEFT JOIN mode_l m ON CAST(f.arrival_mode AS VARCHAR) = m.k)"
+) + """
+SELECT 3 AS level, year, visa_desc, arrival_mode_desc, count(*) AS arrivals FROM labeled GROUP BY ALL
+UNION ALL SELECT 2, year, visa_desc, NULL, count(*) FROM labeled GROUP BY year, visa_desc
+UNION ALL SELECT 1, year, NULL, NULL, count(*) FROM labeled GROUP BY year
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*) FROM labeled
+"""
+
+RESIDENCE_MONTH_PIVOT_SQL = _with() + "SELECT f.res, r.res_desc, " + ", ".join(
+    f"count(*) FILTER (WHERE f.month = {m}) AS m{m:02d}" for m in range(1, 13)
+) + """, count(*) AS total
+FROM fact f LEFT JOIN res_l r ON CAST(f.res AS VARCHAR) = r.k GROUP BY f.res, r.res_desc
+"""
+
+DISTINCT_TRAVELLERS_BY_PORT_SQL = _with() + """
+SELECT port, year, count(DISTINCT admission_number) AS travellers, count(*) AS arrivals FROM fact GROUP BY ALL
+"""

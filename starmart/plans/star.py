@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_whitespace
 from starmart.operators.lookup import broadcast_if_small, left_lookup, lowest_label_per_key
-from starmart.plans.arrivals import FACT_COLUMNS, fact_from_sources
+from starmart.plans.arrivals import FACT_ARRIVALS_SQL, FACT_COLUMNS, fact_from_sources
 from starmart.plans.dimensions import dim_from_sources
 
 LABEL_COLUMNS = ("arrival_mode_desc", "visa_desc", "state_desc", "port_city", "port_state", "city_desc", "res_desc")
@@ -186,3 +186,107 @@ def star_arrivals_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         dim_from_sources(spark, source_dir, "dim_visa"),
         dim_from_sources(spark, source_dir, "dim_mode"),
     )
+
+
+# Reference SQL (DuckDB).  Keys and labels are stripped of edge white space; the lowest label wins.
+_STRIP = "regexp_replace({0}, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')"
+
+
+def _strip(expr: str) -> str:
+    return _STRIP.format(expr)
+
+
+def _labels_sql(dim_sql: str, key: str, label: str, key_alias: str, label_alias: str) -> str:
+    return (
+        f"SELECT {key_alias}, min({label_alias}) AS {label_alias} FROM ("
+        f"SELECT {_strip(key)} AS {key_alias}, {_strip(label)} AS {label_alias} FROM ({dim_sql})) "
+        f"WHERE {key_alias} IS NOT NULL GROUP BY {key_alias}"
+    )
+
+
+def _port_labels_sql() -> str:
+    from starmart.plans.dimensions import DIM_PORT_SQL
+
+    return (
+        "SELECT _port_key, port_city, port_state FROM ("
+        f"SELECT {_strip('port')} AS _port_key, {_strip('city')} AS port_city, {_strip('state')} AS port_state, "
+        f"row_number() OVER (PARTITION BY {_strip('port')} ORDER BY {_strip('city')} NULLS FIRST, {_strip('state')} NULLS FIRST) AS _rn "
+        f"FROM ({DIM_PORT_SQL}) WHERE port IS NOT NULL) WHERE _rn = 1"
+    )
+
+
+def _label_ctes() -> str:
+    from starmart.plans.arrivals import FACT_ARRIVALS_SQL
+    from starmart.plans.dimensions import DIM_CITY_RES_SQL, DIM_MODE_SQL, DIM_STATE_SQL, DIM_VISA_SQL
+
+    return (
+        f"fact AS ({FACT_ARRIVALS_SQL}),\n"
+        f"mode_l AS ({_labels_sql(DIM_MODE_SQL, 'arrival_mode', 'arrival_mode_desc', 'k', 'arrival_mode_desc')}),\n"
+        f"visa_l AS ({_labels_sql(DIM_VISA_SQL, 'visa_code', 'visa_desc', 'k', 'visa_desc')}),\n"
+        f"state_l AS ({_labels_sql(DIM_STATE_SQL, 'us_address_state', 'state_desc', 'k', 'state_desc')}),\n"
+        f"res_l AS ({_labels_sql(DIM_CITY_RES_SQL, 'city_res', 'city_res_desc', 'k', 'res_desc')}),\n"
+        f"port_l AS ({_port_labels_sql()})"
+    )
+
+
+FACT_COLUMN_LIST = ", ".join(f"f.{c}" for c in FACT_COLUMNS)
+
+STAR_LOOKUP_SQL = f"""
+WITH {_label_ctes()}
+SELECT {FACT_COLUMN_LIST}, m.arrival_mode_desc, v.visa_desc, s.state_desc, p.port_city, p.port_state,
+       c.res_desc AS city_desc, r.res_desc
+FROM fact f
+LEFT JOIN mode_l m ON CAST(f.arrival_mode AS VARCHAR) = m.k
+LEFT JOIN visa_l v ON CAST(f.visa_code AS VARCHAR) = v.k
+LEFT JOIN state_l s ON f.us_address_state = s.k
+LEFT JOIN port_l p ON f.port = p._port_key
+LEFT JOIN res_l c ON f.city = c.k
+LEFT JOIN res_l r ON CAST(f.res AS VARCHAR) = r.k
+"""
+
+STAR_ARRIVALS_SUMMARY_SQL = f"""
+WITH {_label_ctes()}
+SELECT f.year, v.visa_desc, m.arrival_mode_desc, count(*) AS arrivals
+FROM fact f
+LEFT JOIN mode_l m ON CAST(f.arrival_mode AS VARCHAR) = m.k
+LEFT JOIN visa_l v ON CAST(f.visa_code AS VARCHAR) = v.k
+GROUP BY ALL
+"""
+
+
+def _airport_sql() -> str:
+    from starmart.plans.dimensions import DIM_AIRPORT_SQL
+
+    return (
+        "SELECT iata_code AS _iata_key, ident AS airport_ident, name AS airport_name, type AS airport_type, "
+        "iso_region AS airport_region, municipality AS airport_municipality, elevation_ft AS airport_elevation_ft FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY iata_code ORDER BY ident) AS _rn FROM ({DIM_AIRPORT_SQL}) "
+        "WHERE iata_code <> 'XXX' AND ident IS NOT NULL) WHERE _rn = 1"
+    )
+
+
+STAR_AIRPORT_LOOKUP_SQL = f"""
+WITH fact AS ({FACT_ARRIVALS_SQL}), airport AS ({_airport_sql()})
+SELECT {FACT_COLUMN_LIST}, a.airport_ident, a.airport_name, a.airport_type, a.airport_region,
+       a.airport_municipality, a.airport_elevation_ft
+FROM fact f LEFT JOIN airport a ON f.port = a._iata_key
+"""
+
+
+def _city_figures_sql() -> str:
+    from starmart.plans.dimensions import DIM_CITY_DEMOGRAPHICS_SQL
+
+    return (
+        f"SELECT upper({_strip('city')}) AS _city_key, state_code AS _state_code, max(median_age) AS median_age, "
+        "max(total_population) AS total_population, max(num_foreign_born) AS num_foreign_born, "
+        f"max(avg_hhd_size) AS avg_hhd_size FROM ({DIM_CITY_DEMOGRAPHICS_SQL}) WHERE city IS NOT NULL GROUP BY ALL"
+    )
+
+
+STAR_DEMOGRAPHICS_LOOKUP_SQL = f"""
+WITH {_label_ctes()}, cities AS ({_city_figures_sql()})
+SELECT {FACT_COLUMN_LIST}, p.port_city, p.port_state, c.median_age, c.total_population, c.num_foreign_born, c.avg_hhd_size
+FROM fact f
+LEFT JOIN port_l p ON f.port = p._port_key
+LEFT JOIN cities c ON upper(p.port_city) = c._city_key AND p.port_state = c._state_code
+"""
