@@ -165,8 +165,9 @@ SELECT CAST(cicid AS DOUBLE), CAST(i94yr AS DOUBLE), CAST(i94mon AS DOUBLE), i94
 FROM arrival_records_drift
 """
 
-# Reference SQL (DuckDB) for the arrivals fact.  Integer conversion truncates, junk gives NULL.
-FACT_ARRIVALS_SQL = f"""
+# Reference SQL (DuckDB) for converting staged rows to fact columns (every staged column is kept
+# too); integer conversion truncates and junk gives NULL.
+CONVERTED_ARRIVALS_SQL = f"""
 WITH staged AS ({STAGED_ARRIVALS_SQL}),
 texts AS (
   SELECT *,
@@ -174,7 +175,7 @@ texts AS (
     CASE WHEN regexp_full_match(dtaddto, '[0-9]{{1,7}}') THEN lpad(dtaddto, 8, '0') ELSE dtaddto END AS admit_text
   FROM staged
 )
-SELECT
+SELECT texts.* EXCLUDE (gender, airline),
   TRY_CAST(trunc(cicid) AS INTEGER) AS ID,
   TRY_CAST(trunc(i94yr) AS INTEGER) AS year,
   TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
@@ -200,5 +201,9 @@ SELECT
   CASE WHEN gender IS NULL OR gender IN ('U', 'X') THEN 'X' ELSE gender END AS gender,
   COALESCE(airline, 'XX') AS airline
 FROM texts
-WHERE TRY_CAST(trunc(i94mode) AS INTEGER) IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the arrivals fact: converted rows whose travel mode is present.
+FACT_ARRIVALS_SQL = f"""
+SELECT {", ".join(FACT_COLUMNS)} FROM ({CONVERTED_ARRIVALS_SQL}) WHERE arrival_mode IS NOT NULL
 """

@@ -303,3 +303,182 @@ def repeated_record_numbers(staged: DataFrame) -> DataFrame:
 def duplicate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record numbers held by several staged rows, with their numbers of rows and versions."""
     return repeated_record_numbers(staged_from_sources(spark, source_dir))
+
+
+# Reference SQL (DuckDB) for the audits.
+def _fact_with(extra: str = "") -> str:
+    from starmart.plans.star import _label_ctes
+
+    return f"WITH {_label_ctes()}{extra}\n"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NO_NULLS_SQL = _fact_with() + _union(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null, "
+     f"count(*) FILTER (WHERE \"{c}\" IS NULL) = 0 AS passed FROM fact" for c in FACT_COLUMNS]
+)
+
+CHECK_NOT_EMPTY_SQL = _union(
+    [f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(*) > 0 AS passed FROM {t}" for t in RAW_SOURCES]
+)
+
+CHECK_COLUMN_COUNT_SQL = _union(
+    [f"SELECT '{t}' AS table_name, {w} AS expected, CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS actual, "
+     f"(SELECT count(*) FROM (DESCRIBE {t})) = {w} AS passed" for t, w in RAW_WIDTHS.items()]
+)
+
+_SPARK_TYPE_NAMES = (
+    "CASE column_type WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean' "
+    "ELSE lower(column_type) END"
+)
+
+CHECK_COLUMN_TYPES_SQL = f"""
+WITH expected AS (SELECT column_name, {_SPARK_TYPE_NAMES} AS t FROM (DESCRIBE arrival_records)),
+     actual AS (SELECT column_name, {_SPARK_TYPE_NAMES} AS t FROM (DESCRIBE arrival_records_drift))
+SELECT COALESCE(e.column_name, a.column_name) AS column_name,
+       COALESCE(e.t, 'absent') AS expected, COALESCE(a.t, 'missing') AS actual,
+       COALESCE(e.t = a.t, false) AS passed
+FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name
+"""
+
+
+def _contract_sql(table: str, source_sql: str, columns: list[tuple[str, str]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, 'not_empty' AS check_name, NULL AS column_name, '>0' AS expected, "
+        "CAST(count(*) AS VARCHAR) AS actual, count(*) > 0 AS passed FROM t",
+        f"SELECT '{table}', 'column_count', NULL, '{len(columns)}', CAST(count(*) AS VARCHAR), count(*) = {len(columns)} FROM (DESCRIBE t)",
+    ]
+    for name, spark_type in columns:
+        parts.append(
+            f"SELECT '{table}', 'column_types', '{name}', '{spark_type}', COALESCE(max({_SPARK_TYPE_NAMES}), 'missing'), "
+            f"COALESCE(max({_SPARK_TYPE_NAMES}) = '{spark_type}', false) FROM (DESCRIBE t) WHERE column_name = '{name}'"
+        )
+        parts.append(
+            f"SELECT '{table}', 'no_nulls', '{name}', '0', CAST(count(*) FILTER (WHERE \"{name}\" IS NULL) AS VARCHAR), "
+            f"count(*) FILTER (WHERE \"{name}\" IS NULL) = 0 FROM t"
+        )
+    return f"WITH t AS ({source_sql})\n" + _union(parts)
+
+
+def _dim_sql(name: str) -> str:
+    from starmart.plans import dimensions
+
+    return getattr(dimensions, name)
+
+
+CHECK_TABLE_CONTRACT_SQL = _contract_sql(
+    "dim_city_demos",
+    _dim_sql("DIM_CITY_DEMOGRAPHICS_SQL"),
+    [("city", "string"), ("state", "string"), ("median_age", "float"), ("male_population", "int"),
+     ("female_population", "int"), ("total_population", "int"), ("num_veterans", "int"), ("num_foreign_born", "int"),
+     ("avg_hhd_size", "float"), ("state_code", "string"), ("race", "string")],
+)
+
+ORPHAN_FACT_CODES_SQL = _fact_with(
+    ", codes AS ("
+    "SELECT 'dim_mode' AS dimension, CAST(arrival_mode AS VARCHAR) AS code FROM fact UNION ALL "
+    "SELECT 'dim_visa', CAST(visa_code AS VARCHAR) FROM fact UNION ALL "
+    "SELECT 'dim_state', us_address_state FROM fact UNION ALL "
+    "SELECT 'dim_port', port FROM fact UNION ALL "
+    "SELECT 'dim_cit_res_city', city FROM fact UNION ALL "
+    "SELECT 'dim_cit_res_res', CAST(res AS VARCHAR) FROM fact), "
+    "keys AS (SELECT 'dim_mode' AS dimension, k FROM mode_l UNION ALL SELECT 'dim_visa', k FROM visa_l UNION ALL "
+    "SELECT 'dim_state', k FROM state_l UNION ALL SELECT 'dim_port', _port_key FROM port_l UNION ALL "
+    "SELECT 'dim_cit_res_city', k FROM res_l UNION ALL SELECT 'dim_cit_res_res', k FROM res_l)"
+) + """
+SELECT c.dimension, c.code, count(*) AS n_rows FROM codes c
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.dimension = c.dimension AND k.k = c.code)
+GROUP BY ALL
+"""
+
+
+def _key_dup_sql(dimension: str, dim_sql: str, key: str, label: str, strip: bool) -> str:
+    from starmart.plans.star import _strip
+
+    k = _strip(key) if strip else key
+    v = _strip(label) if strip else label
+    return (
+        f"SELECT '{dimension}' AS dimension, key, count(*) AS n_rows, count(DISTINCT label) AS n_labels "
+        f"FROM (SELECT {k} AS key, {v} AS label FROM ({dim_sql})) WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2"
+    )
+
+
+DIMENSION_KEY_DUPLICATES_SQL = _union(
+    [
+        _key_dup_sql("dim_port", _dim_sql("DIM_PORT_SQL"), "port", "city", True),
+        _key_dup_sql("dim_cit_res", _dim_sql("DIM_CITY_RES_SQL"), "city_res", "city_res_desc", True),
+        _key_dup_sql("dim_state", _dim_sql("DIM_STATE_SQL"), "us_address_state", "state_desc", True),
+        _key_dup_sql("dim_mode", _dim_sql("DIM_MODE_SQL"), "arrival_mode", "arrival_mode_desc", True),
+        _key_dup_sql("dim_visa", _dim_sql("DIM_VISA_SQL"), "visa_code", "visa_desc", True),
+        _key_dup_sql("dim_airport_codes", _dim_sql("DIM_AIRPORT_SQL"), "ident", "name", False),
+    ]
+)
+
+
+def _quarantine_sql() -> str:
+    from starmart.plans.arrivals import CONVERTED_ARRIVALS_SQL
+
+    reasons = ["CASE WHEN arrival_mode IS NULL THEN 'missing_mode' END"] + [
+        f"CASE WHEN {c} IS NULL THEN 'null_{c}' END" for c in REQUIRED_FACT_COLUMNS
+    ]
+    return (
+        f"SELECT cicid, i94port, arrdate, dtadfile, admnum, reasons FROM ("
+        f"SELECT *, list_sort(list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL)) AS reasons "
+        f"FROM ({CONVERTED_ARRIVALS_SQL})) WHERE len(reasons) > 0"
+    )
+
+
+QUARANTINE_BAD_ARRIVALS_SQL = _quarantine_sql()
+
+
+def _date_parse_sql() -> str:
+    from starmart.plans.arrivals import CONVERTED_ARRIVALS_SQL
+
+    fields = {
+        "arrdate": "arrival_date",
+        "depdate": "CASE WHEN departure_date <> '01-01-1901' THEN departure_date END",
+        "dtadfile": "CASE WHEN date_file_added <> '01-01-1901' THEN date_file_added END",
+        "dtaddto": "CASE WHEN date_admitted_to <> '01-01-1901' THEN date_admitted_to END",
+    }
+    parts = [
+        f"SELECT '{raw}' AS field, count(*) FILTER (WHERE {raw} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE {raw} IS NOT NULL AND ({parsed}) IS NULL) AS n_unreadable, "
+        f"count(*) FILTER (WHERE ({parsed}) IS NOT NULL) AS n_ok FROM c"
+        for raw, parsed in fields.items()
+    ]
+    return f"WITH c AS ({CONVERTED_ARRIVALS_SQL})\n" + _union(parts)
+
+
+DATE_PARSE_REPORT_SQL = _date_parse_sql()
+
+LATE_FILED_RECORDS_SQL = _fact_with() + """
+SELECT year(arrival_date) AS year, month(arrival_date) AS month, count(*) AS n_records,
+       count(*) FILTER (WHERE delay > 30) AS n_late,
+       count(*) FILTER (WHERE delay > 30) / count(*) AS late_share, CAST(max(delay) AS INTEGER) AS max_delay
+FROM (SELECT *, datediff('day', arrival_date, CAST(date_file_added AS DATE)) AS delay FROM fact
+      WHERE date_file_added <> '01-01-1901') GROUP BY 1, 2
+"""
+
+INCONSISTENT_DEPARTURE_FLAGS_SQL = _fact_with() + """
+SELECT 'matched_without_departure' AS kind, count(*) FILTER (WHERE match_flag = 'M' AND departure_date = '01-01-1901') AS n_rows FROM fact
+UNION ALL SELECT 'departure_without_match', count(*) FILTER (WHERE departure_date <> '01-01-1901' AND match_flag <> 'M') FROM fact
+UNION ALL SELECT 'departure_before_arrival', count(*) FILTER (WHERE departure_date <> '01-01-1901'
+   AND CAST(CASE WHEN departure_date <> '01-01-1901' THEN departure_date END AS DATE) < arrival_date) FROM fact
+"""
+
+
+def _staged_sql() -> str:
+    from starmart.plans.arrivals import STAGED_ARRIVALS_SQL
+
+    return STAGED_ARRIVALS_SQL
+
+
+DUPLICATE_ARRIVAL_RECORDS_SQL = f"""
+WITH s AS ({_staged_sql()})
+SELECT cicid, count(*) AS n_rows, count(DISTINCT s) AS n_versions, min(dtadfile) AS first_filed, max(dtadfile) AS last_filed
+FROM s GROUP BY cicid HAVING count(*) >= 2
+"""

@@ -489,3 +489,35 @@ def stage_table_job(spark: SparkSession, sources: RawSources, staging_dir: str,
     """Stage one source, profile the staged copy, and return the staged table as read back."""
     stage_sources_job(spark, sources, staging_dir, [staging_table])
     return read_parquet(spark, f"{staging_dir.rstrip('/')}/{staging_table}")
+
+
+# Reference SQL (DuckDB) for the staging and mart jobs.
+def _arrivals_sql(name: str) -> str:
+    from starmart.plans import arrivals
+
+    return getattr(arrivals, name)
+
+
+STAGE_ARRIVALS_SQL = _arrivals_sql("STAGED_ARRIVALS_SQL")
+
+STAGE_SOURCES_SQL = f"""
+SELECT 'arrivals_staging' AS table_name, count(*) AS n_rows, 28 AS n_columns FROM ({STAGE_ARRIVALS_SQL})
+UNION ALL SELECT 'airport_staging', count(*), 12 FROM airport_codes
+UNION ALL SELECT 'city_staging', count(*), 12 FROM city_demographics
+UNION ALL SELECT 'port_staging', count(*), 3 FROM port_codes
+UNION ALL SELECT 'cit_res_map_staging', count(*), 1 FROM residence_codes
+UNION ALL SELECT 'mode_staging', count(*), 1 FROM mode_codes
+UNION ALL SELECT 'state_staging', count(*), 1 FROM state_codes
+UNION ALL SELECT 'visa_staging', count(*), 1 FROM visa_codes
+"""
+
+BUILD_MART_SQL = f"""
+SELECT 'fact_arrivals' AS table_name, count(*) AS n_rows, 24 AS n_columns FROM ({_arrivals_sql("FACT_ARRIVALS_SQL")})
+UNION ALL SELECT 'dim_airport_codes', count(*), 13 FROM airport_codes
+UNION ALL SELECT 'dim_city_demos', count(*), 11 FROM city_demographics
+UNION ALL SELECT 'dim_port', count(*), 3 FROM port_codes
+UNION ALL SELECT 'dim_cit_res', count(*), 2 FROM residence_codes
+UNION ALL SELECT 'dim_mode', count(*), 2 FROM mode_codes
+UNION ALL SELECT 'dim_state', count(*), 2 FROM state_codes
+UNION ALL SELECT 'dim_visa', count(*), 2 FROM visa_codes
+"""

@@ -61,3 +61,60 @@ def profile_top_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten staged arrivals rows for a quick look."""
     return profiling.preview(staged_from_sources(spark, source_dir))
+
+
+# Reference SQL (DuckDB) for the profiles of the staged arrivals.
+STAGED_STRING_COLUMNS = (
+    "i94port", "i94addr", "dtadfile", "visapost", "occup", "entdepa", "entdepd", "entdepu",
+    "matflag", "dtaddto", "gender", "insnum", "airline", "fltno", "visatype",
+)
+STAGED_NUMERIC_COLUMNS = (
+    "cicid", "i94yr", "i94mon", "i94city", "i94res", "arrdate", "i94mode", "depdate", "i94bir",
+    "i94visa", "count", "biryear", "admnum",
+)
+
+
+def _staged_with() -> str:
+    from starmart.plans.arrivals import STAGED_ARRIVALS_SQL
+
+    return f"WITH s AS ({STAGED_ARRIVALS_SQL})\n"
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_MISSING_SQL = _staged_with() + _union(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL OR isnan(\"{c}\")) AS n_missing, "
+     f"count(*) FILTER (WHERE \"{c}\" IS NULL OR isnan(\"{c}\")) / nullif(count(*), 0) AS missing_fraction FROM s"
+     for c in STAGED_NUMERIC_COLUMNS]
+    + [f"SELECT '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL OR COALESCE(isnan(TRY_CAST(\"{c}\" AS DOUBLE)), false)), "
+       f"count(*) FILTER (WHERE \"{c}\" IS NULL OR COALESCE(isnan(TRY_CAST(\"{c}\" AS DOUBLE)), false)) / nullif(count(*), 0) FROM s"
+       for c in STAGED_STRING_COLUMNS]
+)
+
+_VALUE_COUNTS = _union(
+    [f"SELECT '{c}' AS column_name, \"{c}\" AS value, count(*) AS n FROM s GROUP BY 2" for c in STAGED_STRING_COLUMNS]
+)
+
+PROFILE_VALUE_COUNTS_SQL = _staged_with() + _VALUE_COUNTS
+
+PROFILE_TOP_VALUES_SQL = _staged_with() + f"""
+SELECT column_name, value, n, value_rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS LAST) AS INTEGER) AS value_rank
+  FROM ({_VALUE_COUNTS})) WHERE value_rank <= 20
+"""
+
+PROFILE_NUMERIC_SQL = _staged_with() + _union(
+    [f"SELECT '{c}' AS column_name, avg(\"{c}\") AS mean, max(\"{c}\") AS max, min(\"{c}\") AS min, "
+     f"stddev_samp(\"{c}\") AS stddev FROM s" for c in STAGED_NUMERIC_COLUMNS]
+)
+
+PROFILE_DUPLICATES_SQL = _staged_with() + """
+SELECT count(*) AS n_rows, count(DISTINCT s) AS n_distinct, count(*) - count(DISTINCT s) AS n_duplicates FROM s
+"""
+
+PROFILE_SHAPE_SQL = """
+SELECT 'arrival_records' AS table_name, count(*) AS n_rows, 28 AS n_columns FROM arrival_records
+UNION ALL SELECT 'arrival_records_drift', count(*), 34 FROM arrival_records_drift
+"""
