@@ -1,9 +1,12 @@
 """Lenient numeric conversion.
 
 Raw arrivals hold numbers as doubles or as text such as ``'37.0'``.  A plain cast either raises
-(ANSI mode) or silently rounds and clamps (legacy mode).  These helpers go through
-``decimal(38,18)`` with ``try_cast`` at both steps: fractions truncate toward zero, while text that
-is not a number, NaN and values out of the target range all become NULL.
+(ANSI mode) or silently rounds and clamps (legacy mode).  These helpers read the value as a double
+and then narrow it, with ``try_cast`` at both steps, which behaves the same in both modes:
+fractions truncate toward zero, while text that is not a number, NaN, infinities and values out
+of the target range all become NULL.  Both steps are primitive casts inside generated code.  The
+double step keeps integers exact up to 2**53, far beyond the 9 to 11 digit codes and admission
+numbers of this data; ``exact=True`` goes through ``decimal(38,18)`` instead.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_integer(c: ColumnLike, type_name: str = "int") -> Column:
+def to_integer(c: ColumnLike, type_name: str = "int", exact: bool = False) -> Column:
     """Truncate a number or numeric text toward zero into an integral type; junk gives NULL."""
-    return _col(c).try_cast(_EXACT).try_cast(type_name)
+    return _col(c).try_cast(_EXACT if exact else "double").try_cast(type_name)
 
 
 def to_int(c: ColumnLike) -> Column:

@@ -19,16 +19,15 @@ def _sq_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
     return total
 
 
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    # Nearest centre, ties to the lower cluster number.
-    best_d = _sq_distance(features, centres[0])
-    best_i = F.lit(0)
-    for i in range(1, len(centres)):
-        d = _sq_distance(features, centres[i])
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i, best_d
+def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], tag: str) -> DataFrame:
+    """Add ``_c<tag>`` (nearest centre, ties to the lower number) and ``_d<tag>`` (squared distance)."""
+    dists = {f"_{tag}{i}": _sq_distance(features, c) for i, c in enumerate(centres)}
+    with_d = points.withColumns(dists)
+    best = F.least(*[F.col(n) for n in dists]) if len(dists) > 1 else F.col(next(iter(dists)))
+    index = None
+    for i, n in enumerate(dists):
+        index = F.when(F.col(n) == F.col(f"_d{tag}"), F.lit(i)) if index is None else index.when(F.col(n) == F.col(f"_d{tag}"), F.lit(i))
+    return with_d.withColumn(f"_d{tag}", best).withColumn(f"_c{tag}", index).drop(*dists)
 
 
 def kmeans(points: DataFrame, features: Sequence[str], initial: Sequence[Sequence[float]], max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
@@ -38,22 +37,22 @@ def kmeans(points: DataFrame, features: Sequence[str], initial: Sequence[Sequenc
     cluster, and the final centres.  An empty cluster keeps its previous centre.
     """
     centres = [list(map(float, c)) for c in initial]
-    k = len(centres)
+    previous = None
     for _ in range(max_rounds):
-        assigned, _ = _nearest(features, centres)
-        stats = points.groupBy(assigned.alias("_c")).agg(*[F.avg(f).alias(f) for f in features]).collect()
+        # One job per round: new centres from the current assignment, and how many points
+        # changed cluster since the previous round's assignment.
+        now = _assign(points, features, centres, "n")
+        if previous is not None:
+            now = _assign(now, features, previous, "p")
+            changed = (F.col("_cn") != F.col("_cp")).cast("int")
+        else:
+            changed = F.lit(1)
+        stats = now.groupBy("_cn").agg(F.sum(changed).alias("_changed"), *[F.avg(f).alias(f) for f in features]).collect()
+        if previous is not None and sum(r["_changed"] for r in stats) == 0:
+            break
         moved = [list(c) for c in centres]
         for row in stats:
-            moved[row["_c"]] = [float(row[f]) for f in features]
-        new_assigned, _ = _nearest(features, moved)
-        changed = points.agg(F.count_if(assigned != new_assigned)).first()[0]
-        centres = moved
-        if changed == 0:
-            break
-    cluster, dist = _nearest(features, centres)
-    return points.withColumn("cluster", cluster).withColumn("distance", dist), centres
-
-
-def kmeans_sq_to_euclid(distance: Column) -> Column:
-    """Euclidean distance from the squared distance."""
-    return F.sqrt(distance)
+            moved[row["_cn"]] = [float(row[f]) for f in features]
+        previous, centres = centres, moved
+    final = _assign(points, features, centres, "n")
+    return final.withColumnRenamed("_cn", "cluster").withColumnRenamed("_dn", "distance"), centres
