@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from starmart.schemas import schema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.schemas import schema
 from starmart.functions import (
     collapse_placeholders,
     date_text,
@@ -90,44 +90,103 @@ def filing_date(col: str = "dtadfile", source_type=None) -> Column:
     return parse_date(col, "yyyyMMdd", source_type)
 
 
-def fact_projection(staged: DataFrame) -> list[Column]:
-    """The 24 fact columns computed from staged rows, in fact order, with the missing-value policy."""
+# Raw column -> fact column, in fact order; ``gender`` and ``airline`` keep their names.
+FACT_RENAMES = {
+    "cicid": "ID",
+    "i94yr": "year",
+    "i94mon": "month",
+    "i94city": "city",
+    "i94res": "res",
+    "i94port": "port",
+    "arrdate": "arrival_date",
+    "i94mode": "arrival_mode",
+    "i94addr": "us_address_state",
+    "depdate": "departure_date",
+    "i94bir": "age",
+    "i94visa": "visa_code",
+    "dtadfile": "date_file_added",
+    "visapost": "loc_visa_issued",
+    "entdepa": "arrival_flag",
+    "entdepd": "departure_flag",
+    "matflag": "match_flag",
+    "biryear": "birth_year",
+    "dtaddto": "date_admitted_to",
+    "admnum": "admission_number",
+    "fltno": "flight_number",
+    "visatype": "visa_type",
+}
+
+
+def converted_projection(staged: DataFrame) -> list[Column]:
+    """The 24 fact columns renamed, cast and with dates converted, before any missing-value rule."""
     s = staged.schema
     return [
         to_int("cicid").alias("ID"),
         to_int("i94yr").alias("year"),
         to_int("i94mon").alias("month"),
-        F.coalesce(to_int("i94city").cast("string"), F.lit("X")).alias("city"),
+        to_int("i94city").alias("city"),
         to_int("i94res").alias("res"),
         F.col("i94port").cast("string").alias("port"),
         sas_days_to_date("arrdate").alias("arrival_date"),
         arrival_mode_code().alias("arrival_mode"),
-        fill_null("i94addr", "XX", "string").alias("us_address_state"),
-        date_text(sas_days_to_date("depdate"), MISSING_DATE).alias("departure_date"),
-        fill_null(to_int("i94bir"), 0, "int").alias("age"),
+        F.col("i94addr").alias("us_address_state"),
+        sas_days_to_date("depdate").alias("departure_date"),
+        to_int("i94bir").alias("age"),
         to_int("i94visa").alias("visa_code"),
-        date_text(filing_date("dtadfile", s["dtadfile"].dataType), MISSING_DATE).alias("date_file_added"),
-        fill_null("visapost", "XXX", "string").alias("loc_visa_issued"),
-        fill_null("entdepa", "X", "string").alias("arrival_flag"),
-        fill_null("entdepd", "X", "string").alias("departure_flag"),
-        fill_null("matflag", "X", "string").alias("match_flag"),
-        F.coalesce(to_int("biryear").cast("string"), F.lit("9999")).alias("birth_year"),
-        date_text(parse_date("dtaddto", "ddMMyyyy", s["dtaddto"].dataType), MISSING_DATE).alias("date_admitted_to"),
+        filing_date("dtadfile", s["dtadfile"].dataType).alias("date_file_added"),
+        F.col("visapost").alias("loc_visa_issued"),
+        F.col("entdepa").alias("arrival_flag"),
+        F.col("entdepd").alias("departure_flag"),
+        F.col("matflag").alias("match_flag"),
+        to_int("biryear").alias("birth_year"),
+        parse_date("dtaddto", "ddMMyyyy", s["dtaddto"].dataType).alias("date_admitted_to"),
         to_bigint("admnum").alias("admission_number"),
-        fill_null("fltno", "00000", "string").alias("flight_number"),
+        F.col("fltno").alias("flight_number"),
         F.col("visatype").cast("string").alias("visa_type"),
-        collapse_placeholders("gender", ["U", "X"], "X").alias("gender"),
-        fill_null("airline", "XX", "string").alias("airline"),
+        F.col("gender"),
+        F.col("airline"),
     ]
 
 
-def build_fact(staged: DataFrame) -> DataFrame:
-    """Clean staged arrivals into the 24-column fact: one filter (mode present) and one projection.
+def convert_arrivals(staged: DataFrame) -> DataFrame:
+    """Staged arrivals renamed, cast and date-converted to the fact's 24 columns (no fills, no filter)."""
+    return staged.select(*converted_projection(staged))
+
+
+def missing_value_policy() -> dict[str, Column]:
+    """The fact's missing-value rule for each converted column that has one."""
+    return {
+        "city": F.coalesce(F.col("city").cast("string"), F.lit("X")),
+        "us_address_state": fill_null("us_address_state", "XX", "string"),
+        "departure_date": date_text(F.col("departure_date"), MISSING_DATE),
+        "age": fill_null("age", 0, "int"),
+        "date_file_added": date_text(F.col("date_file_added"), MISSING_DATE),
+        "loc_visa_issued": fill_null("loc_visa_issued", "XXX", "string"),
+        "arrival_flag": fill_null("arrival_flag", "X", "string"),
+        "departure_flag": fill_null("departure_flag", "X", "string"),
+        "match_flag": fill_null("match_flag", "X", "string"),
+        "birth_year": F.coalesce(F.col("birth_year").cast("string"), F.lit("9999")),
+        "date_admitted_to": date_text(F.col("date_admitted_to"), MISSING_DATE),
+        "flight_number": fill_null("flight_number", "00000", "string"),
+        "gender": collapse_placeholders("gender", ["U", "X"], "X"),
+        "airline": fill_null("airline", "XX", "string"),
+    }
 
-    Repeated records stay; nothing is deduplicated here.
+
+def treat_missing_arrivals(converted: DataFrame) -> DataFrame:
+    """Apply the fact's missing-value policy: drop rows without a travel mode, then 14 fills."""
+    policy = missing_value_policy()
+    kept = converted.where(F.col("arrival_mode").isNotNull())
+    return kept.select(*[policy[c].alias(c) if c in policy else F.col(c) for c in converted.columns])
+
+
+def build_fact(staged: DataFrame) -> DataFrame:
+    """Clean staged arrivals into the 24-column fact: renames, casts and dates, then the
+    missing-value policy.  Catalyst collapses both steps into one projection and one filter, so
+    the builder runs as a single stage.  Repeated records stay; nothing is deduplicated here.
     """
     kept = staged.where(F.col("i94mode").isNotNull() & arrival_mode_code().isNotNull())
-    return kept.select(*fact_projection(staged))
+    return treat_missing_arrivals(convert_arrivals(kept))
 
 
 def fact_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:

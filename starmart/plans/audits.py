@@ -20,7 +20,8 @@ from starmart.plans.arrivals import (
     SURPLUS_ARRIVAL_COLUMNS,
     arrival_batch_paths,
     fact_from_sources,
-    fact_projection,
+    converted_projection,
+    treat_missing_arrivals,
     staged_from_sources,
 )
 from starmart.plans.dimensions import CITY_DEMOGRAPHICS_SCHEMA, dim_from_sources, read_source
@@ -140,11 +141,10 @@ REQUIRED_FACT_COLUMNS = ("ID", "year", "month", "res", "port", "arrival_date", "
 
 
 def with_quarantine_reasons(staged: DataFrame) -> DataFrame:
-    """Staged rows with their converted fact columns and ``reasons`` (sorted; empty when loadable)."""
-    converted = staged.select(*staged.columns, *[c.alias(f"_f_{i}") for i, c in enumerate(fact_projection(staged))])
-    fact_col = {name: F.col(f"_f_{i}") for i, name in enumerate(FACT_COLUMNS)}
-    checks = [F.when(fact_col["arrival_mode"].isNull(), F.lit("missing_mode"))]
-    checks += [F.when(fact_col[c].isNull(), F.lit(f"null_{c}")) for c in REQUIRED_FACT_COLUMNS]
+    """Staged rows with their converted fact columns (``_fact``) and ``reasons`` (sorted; empty when loadable)."""
+    converted = staged.select(*[F.col(f"`{c}`") for c in staged.columns], F.struct(*converted_projection(staged)).alias("_fact"))
+    checks = [F.when(F.col("_fact.arrival_mode").isNull(), F.lit("missing_mode"))]
+    checks += [F.when(F.col(f"_fact.{c}").isNull(), F.lit(f"null_{c}")) for c in REQUIRED_FACT_COLUMNS]
     reasons = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return converted.withColumn("reasons", reasons)
 
@@ -153,7 +153,7 @@ def split_quarantine(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted fact rows, quarantined rows with reasons); together they cover every input row."""
     tagged = with_quarantine_reasons(staged)
     ok = F.size("reasons") == 0
-    accepted = tagged.where(ok).select(*[F.col(f"_f_{i}").alias(n) for i, n in enumerate(FACT_COLUMNS)])
+    accepted = treat_missing_arrivals(tagged.where(ok).select("_fact.*"))
     quarantined = tagged.where(~ok).select("cicid", "i94port", "arrdate", "dtadfile", "admnum", "reasons")
     return accepted, quarantined
 

@@ -5,9 +5,11 @@ Each builder is one projection over its source: no shuffle, one output row per i
 
 from __future__ import annotations
 
-from starmart.schemas import schema
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from starmart.schemas import schema
 from starmart.functions import (
     collapse_placeholders,
     fill_null,
@@ -51,26 +53,32 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def build_dim_airport(staged: DataFrame) -> DataFrame:
-    """Airports: integer elevation (junk and NULL give 0), fills, coordinates split into lon and lat."""
+def convert_airports(staged: DataFrame) -> DataFrame:
+    """Airports with integer elevation and coordinates split into lon and lat (no fills)."""
     lon, lat = split_coordinates("coordinates")
     return staged.select(
-        "ident",
-        "type",
-        "name",
-        fill_null(to_int("elevation_ft"), 0, "int").alias("elevation_ft"),
-        "continent",
-        "iso_country",
-        "iso_region",
-        fill_null("municipality", "Unknown", "string").alias("municipality"),
-        fill_null("gps_code", "XXXX", "string").alias("gps_code"),
-        collapse_placeholders("iata_code", ["0"], "XXX").alias("iata_code"),
-        fill_null("local_code", "XXX", "string").alias("local_code"),
-        lon.alias("lon"),
-        lat.alias("lat"),
+        "ident", "type", "name", to_int("elevation_ft").alias("elevation_ft"), "continent", "iso_country",
+        "iso_region", "municipality", "gps_code", "iata_code", "local_code", lon.alias("lon"), lat.alias("lat"),
     )
 
 
+def treat_missing_airports(converted: DataFrame) -> DataFrame:
+    """The airport missing-value policy: five fills, and the ``'0'`` IATA placeholder as ``'XXX'``."""
+    policy = {
+        "elevation_ft": fill_null("elevation_ft", 0, "int"),
+        "municipality": fill_null("municipality", "Unknown", "string"),
+        "gps_code": fill_null("gps_code", "XXXX", "string"),
+        "iata_code": collapse_placeholders("iata_code", ["0"], "XXX"),
+        "local_code": fill_null("local_code", "XXX", "string"),
+    }
+    return converted.select(*[policy[c].alias(c) if c in policy else F.col(c) for c in converted.columns])
+
+
+def build_dim_airport(staged: DataFrame) -> DataFrame:
+    """Airports: integer elevation (junk and NULL give 0), fills, coordinates split into lon and lat."""
+    return treat_missing_airports(convert_airports(staged))
+
+
 def build_dim_city_demographics(staged: DataFrame) -> DataFrame:
     """City demographics: group count dropped, figures typed, missing counts and sizes zero-filled."""
     s = normalize_headers(staged)
