@@ -8,26 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _sq_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    total = F.lit(0.0)
-    for f, c in zip(features, centre):
-        total = total + (F.col(f) - F.lit(float(c))) ** 2
-    return total
-
-
 def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], tag: str) -> DataFrame:
-    """Add ``_c<tag>`` (nearest centre, ties to the lower number) and ``_d<tag>`` (squared distance)."""
-    dists = {f"_{tag}{i}": _sq_distance(features, c) for i, c in enumerate(centres)}
-    with_d = points.withColumns(dists)
-    best = F.least(*[F.col(n) for n in dists]) if len(dists) > 1 else F.col(next(iter(dists)))
-    index = None
-    for i, n in enumerate(dists):
-        index = F.when(F.col(n) == F.col(f"_d{tag}"), F.lit(i)) if index is None else index.when(F.col(n) == F.col(f"_d{tag}"), F.lit(i))
-    return with_d.withColumn(f"_d{tag}", best).withColumn(f"_c{tag}", index).drop(*dists)
+    """Add ``_c<tag>`` (nearest centre, ties to the lower number) and ``_d<tag>`` (squared distance).
+
+    The centres travel as one array value, not as separate numbers, so the generated code is the
+    same in every round and is compiled once.
+    """
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    grid = F.lit([[float(x) for x in c] for c in centres])
+    dists = F.transform(
+        grid, lambda c: F.aggregate(F.zip_with(c, point, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    )
+    with_d = points.withColumn(f"_all{tag}", dists).withColumn(f"_d{tag}", F.array_min(f"_all{tag}"))
+    nearest = (F.array_position(F.col(f"_all{tag}"), F.col(f"_d{tag}")) - 1).cast("int")
+    return with_d.withColumn(f"_c{tag}", nearest).drop(f"_all{tag}")
 
 
 def kmeans(points: DataFrame, features: Sequence[str], initial: Sequence[Sequence[float]], max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import strip_whitespace
 
 # Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -115,11 +115,15 @@ def read_raw(spark: SparkSession, sources: RawSources, staging_table: str) -> Da
     return df
 
 
-def _write_layout(df: DataFrame, path: str, key: str | None, num_files: int) -> None:
+def _write_layout(df: DataFrame, path: str, key: str | None, num_files: int, balanced: bool = False) -> None:
     if num_files == 1:
         write_single_file(df, path)
     else:
-        write_clustered(df, path, key, num_files)
+        write_clustered(df, path, key, num_files, balanced)
+
+
+def _files(layout_files: int, name: str, files: dict[str, int] | None) -> int:
+    return (files or {}).get(name, layout_files)
 
 
 def _counts_report(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -143,11 +147,15 @@ def stage_sources_job(
     staging_dir: str,
     tables: Sequence[str] | None = None,
     profile: bool = True,
+    files: dict[str, int] | None = None,
+    balanced: bool = False,
 ) -> DataFrame:
     """Stage each source into its own Parquet table and profile the staged copy.
 
     Returns ``table_name, n_rows, n_columns`` read back from the written tables.  Profiles go to
-    ``<staging_dir>/_profiles/<table>``.
+    ``<staging_dir>/_profiles/<table>``.  ``files`` overrides the number of files per table (the
+    defaults suit small data; at scale choose about one file per gigabyte), and ``balanced``
+    spreads heavy keys over several writers (see ``write_clustered``).
     """
     names = list(tables) if tables is not None else list(STAGING_LAYOUT)
     unknown = [n for n in names if n not in STAGING_LAYOUT]
@@ -155,9 +163,9 @@ def stage_sources_job(
         raise ValueError(f"unknown staging tables: {unknown}")
     written = {}
     for name in names:
-        _, _, key, files = STAGING_LAYOUT[name]
+        _, _, key, n_files = STAGING_LAYOUT[name]
         path = f"{staging_dir.rstrip('/')}/{name}"
-        _write_layout(read_raw(spark, sources, name), path, key, files)
+        _write_layout(read_raw(spark, sources, name), path, key, _files(n_files, name, files), balanced)
         written[name] = path
         if profile:
             report = profiling.profile(read_parquet(spark, path), name)
@@ -186,14 +194,24 @@ def _check_names(tables: Sequence[str] | None) -> list[str]:
     return names
 
 
-def build_mart_job(spark: SparkSession, staging_dir: str, mart_dir: str, tables: Sequence[str] | None = None) -> DataFrame:
-    """Build each mart table from its staging table and replace the stored one; report read-back counts."""
+def build_mart_job(
+    spark: SparkSession,
+    staging_dir: str,
+    mart_dir: str,
+    tables: Sequence[str] | None = None,
+    files: dict[str, int] | None = None,
+    balanced: bool = False,
+) -> DataFrame:
+    """Build each mart table from its staging table and replace the stored one; report read-back counts.
+
+    ``files`` and ``balanced`` are as in :func:`stage_sources_job`.
+    """
     written = {}
     for name in _check_names(tables):
-        staging, builder, _, key, files = MART_LAYOUT[name]
+        staging, builder, _, key, n_files = MART_LAYOUT[name]
         built = builder(read_parquet(spark, f"{staging_dir.rstrip('/')}/{staging}"))
         path = f"{mart_dir.rstrip('/')}/{name}"
-        _write_layout(built, path, key, files)
+        _write_layout(built, path, key, _files(n_files, name, files), balanced)
         written[name] = path
     return _counts_report(spark, written)
 
@@ -213,7 +231,14 @@ def audit_mart_job(spark: SparkSession, mart_dir: str, tables: Sequence[str] | N
 REFRESH_SCHEMA = "table_name string, rows_staged bigint, rows_published bigint, status string, error string"
 
 
-def refresh_mart_job(spark: SparkSession, sources: RawSources, warehouse_dir: str, tables: Sequence[str] | None = None) -> DataFrame:
+def refresh_mart_job(
+    spark: SparkSession,
+    sources: RawSources,
+    warehouse_dir: str,
+    tables: Sequence[str] | None = None,
+    files: dict[str, int] | None = None,
+    balanced: bool = False,
+) -> DataFrame:
     """Stage, build, check and publish each mart table; a table is published only if every check passes.
 
     A failing table keeps its previously published files and the others go on.  Returns one row
@@ -227,13 +252,13 @@ def refresh_mart_job(spark: SparkSession, sources: RawSources, warehouse_dir: st
     staging_errors: dict[str, str] = {}
     for staging in staging_tables:
         try:
-            report = stage_sources_job(spark, sources, staging_dir, [staging])
+            report = stage_sources_job(spark, sources, staging_dir, [staging], files=files, balanced=balanced)
             staged_counts[staging] = report.first()["n_rows"]
         except Exception as exc:  # a bad source fails its own table only
             staging_errors[staging] = f"staging failed: {type(exc).__name__}: {exc}"
     rows = []
     for name in names:
-        staging, builder, contract, key, files = MART_LAYOUT[name]
+        staging, builder, contract, key, n_files = MART_LAYOUT[name]
         if staging in staging_errors:
             rows.append((name, None, None, "failed", staging_errors[staging]))
             continue
@@ -245,7 +270,7 @@ def refresh_mart_job(spark: SparkSession, sources: RawSources, warehouse_dir: st
                 rows.append((name, staged_counts[staging], None, "failed", text))
                 continue
             path = f"{mart_dir}/{name}"
-            _write_layout(built, path, key, files)
+            _write_layout(built, path, key, _files(n_files, name, files), balanced)
             published = read_parquet(spark, path).count()
             rows.append((name, staged_counts[staging], published, "published", None))
         except Exception as exc:
@@ -416,8 +441,8 @@ def read_incremental_staging(spark: SparkSession, staging_path: str) -> DataFram
 def stage_arrivals_job(spark: SparkSession, arrivals_prefix: str, staging_path: str, profile_path: str | None = None) -> DataFrame:
     """Discover batches under a prefix, stage them into one table, profile it, and read it back."""
     staged = staged_arrivals(spark, list_arrival_batches(spark, arrivals_prefix))
-    _, _, key, files = STAGING_LAYOUT["arrivals_staging"]
-    _write_layout(staged, staging_path, key, files)
+    _, _, key, n_files = STAGING_LAYOUT["arrivals_staging"]
+    _write_layout(staged, staging_path, key, n_files)
     stored = read_parquet(spark, staging_path)
     if profile_path:
         profiling.profile(stored, "arrivals_staging").repartition(1).write.mode("overwrite").parquet(profile_path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_overwrite(df: DataFrame, path: str) -> None:
@@ -17,13 +18,19 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, key: str | None, num_files: int) -> None:
-    """Replace the table, hash-clustering rows by ``key`` into at most ``num_files`` files.
+def write_clustered(df: DataFrame, path: str, key: str | None, num_files: int, balanced: bool = False) -> None:
+    """Replace the table, clustering rows by ``key`` into at most ``num_files`` files.
 
-    Without a key, rows are spread round-robin over ``num_files`` files.
+    By default rows are hash-partitioned by the key, so all rows of one key land in one file.
+    ``balanced`` range-partitions by (key, row hash) instead: keys stay contiguous and in order
+    across files, while a key holding a large share of the rows is spread over several writer
+    tasks rather than one.  Without a key, rows are spread round-robin.
     """
     if key is None:
         clustered = df.repartition(num_files)
+    elif balanced:
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        clustered = df.repartitionByRange(num_files, F.col(key), spread)
     else:
         clustered = df.repartition(num_files, key)
     clustered.write.mode("overwrite").parquet(path)
