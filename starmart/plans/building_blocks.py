@@ -243,3 +243,39 @@ SELECT cicid, arrdate, depdate, DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS I
        DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS departure_date
 FROM ({UNION_BY_POSITION_SQL})
 """
+_RENAMED = ", ".join(
+    f'"{old}" AS {new}' for old, new in (
+        ("cicid", "ID"), ("i94yr", "year"), ("i94mon", "month"), ("i94city", "city"), ("i94res", "res"), ("i94port", "port"),
+        ("arrdate", "arrival_date"), ("i94mode", "arrival_mode"), ("i94addr", "us_address_state"), ("depdate", "departure_date"),
+        ("i94bir", "age"), ("i94visa", "visa_code"), ("dtadfile", "date_file_added"), ("visapost", "loc_visa_issued"),
+        ("entdepa", "arrival_flag"), ("entdepd", "departure_flag"), ("matflag", "match_flag"), ("biryear", "birth_year"),
+        ("dtaddto", "date_admitted_to"), ("admnum", "admission_number"), ("fltno", "flight_number"), ("visatype", "visa_type"),
+    )
+)
+RENAME_AND_REORDER_SQL = f'SELECT {_RENAMED}, "count", occup, entdepu, gender, insnum, airline FROM ({UNION_BY_POSITION_SQL})'
+RENAME_IN_PLACE_SQL = """
+SELECT city, state, median_age, male_population, female_population, total_population, number_of_veterans AS num_veterans,
+       foreign_born AS num_foreign_born, average_household_size AS avg_hhd_size, state_code, race, "count"
+FROM city_demographics
+"""
+FILL_NULLS_SQL = f"""
+SELECT * REPLACE (COALESCE(i94addr, 'XX') AS i94addr, COALESCE(visapost, 'XXX') AS visapost, COALESCE(entdepa, 'X') AS entdepa,
+                  COALESCE(entdepd, 'X') AS entdepd, COALESCE(matflag, 'X') AS matflag, COALESCE(fltno, '00000') AS fltno,
+                  COALESCE(airline, 'XX') AS airline)
+FROM ({UNION_BY_POSITION_SQL})
+"""
+FILL_NULLS_AS_TEXT_SQL = f"""
+SELECT TRY_CAST(trunc(cicid) AS INTEGER) AS ID,
+       COALESCE(CAST(TRY_CAST(trunc(i94city) AS INTEGER) AS VARCHAR), 'X') AS city,
+       COALESCE(CAST(TRY_CAST(trunc(biryear) AS INTEGER) AS VARCHAR), '9999') AS birth_year,
+       COALESCE(strftime(DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER), '%Y-%m-%d'), '01-01-1901') AS departure_date
+FROM ({UNION_BY_POSITION_SQL})
+"""
+PARSE_DATE_SQL = f"""
+SELECT cicid, dtadfile, dtaddto,
+       CASE WHEN regexp_full_match(f, '[0-9]{{8}}') THEN CAST(try_strptime(f, '%Y%m%d') AS DATE) END AS filed,
+       CASE WHEN regexp_full_match(a, '[0-9]{{8}}') THEN CAST(try_strptime(a, '%d%m%Y') AS DATE) END AS admitted_to
+FROM (SELECT *, CASE WHEN regexp_full_match(dtadfile, '[0-9]{{1,7}}') THEN lpad(dtadfile, 8, '0') ELSE dtadfile END AS f,
+             CASE WHEN regexp_full_match(dtaddto, '[0-9]{{1,7}}') THEN lpad(dtaddto, 8, '0') ELSE dtaddto END AS a
+      FROM ({UNION_BY_POSITION_SQL}))
+"""

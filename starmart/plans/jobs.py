@@ -546,3 +546,34 @@ UNION ALL SELECT 'dim_mode', count(*), 2 FROM mode_codes
 UNION ALL SELECT 'dim_state', count(*), 2 FROM state_codes
 UNION ALL SELECT 'dim_visa', count(*), 2 FROM visa_codes
 """
+
+
+def _audit_sql() -> str:
+    from starmart.plans import audits, dimensions
+
+    contracts = [
+        ("fact_arrivals", _arrivals_sql("FACT_ARRIVALS_SQL"),
+         "ID int, year int, month int, city string, res int, port string, arrival_date date, arrival_mode int, "
+         "us_address_state string, departure_date string, age int, visa_code int, date_file_added string, "
+         "loc_visa_issued string, arrival_flag string, departure_flag string, match_flag string, birth_year string, "
+         "date_admitted_to string, admission_number bigint, flight_number string, visa_type string, gender string, airline string"),
+        ("dim_airport_codes", dimensions.DIM_AIRPORT_SQL,
+         "ident string, type string, name string, elevation_ft int, continent string, iso_country string, iso_region string, "
+         "municipality string, gps_code string, iata_code string, local_code string, lon string, lat string"),
+        ("dim_city_demos", dimensions.DIM_CITY_DEMOGRAPHICS_SQL,
+         "city string, state string, median_age float, male_population int, female_population int, total_population int, "
+         "num_veterans int, num_foreign_born int, avg_hhd_size float, state_code string, race string"),
+        ("dim_port", dimensions.DIM_PORT_SQL, "port string, city string, state string"),
+        ("dim_cit_res", dimensions.DIM_CITY_RES_SQL, "city_res string, city_res_desc string"),
+        ("dim_mode", dimensions.DIM_MODE_SQL, "arrival_mode string, arrival_mode_desc string"),
+        ("dim_state", dimensions.DIM_STATE_SQL, "us_address_state string, state_desc string"),
+        ("dim_visa", dimensions.DIM_VISA_SQL, "visa_code string, visa_desc string"),
+    ]
+    parts = []
+    for name, sql, cols in contracts:
+        columns = [tuple(item.split()) for item in cols.split(", ")]
+        parts.append(f"SELECT * FROM ({audits._contract_sql(name, sql, columns)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_MART_SQL = _audit_sql()

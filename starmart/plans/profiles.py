@@ -118,3 +118,32 @@ PROFILE_SHAPE_SQL = """
 SELECT 'arrival_records' AS table_name, count(*) AS n_rows, 28 AS n_columns FROM arrival_records
 UNION ALL SELECT 'arrival_records_drift', count(*), 34 FROM arrival_records_drift
 """
+
+PROFILE_SCHEMA_SQL = f"""
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type,
+       true AS nullable
+FROM (DESCRIBE ({_staged_with().removeprefix('WITH s AS (').rstrip().removesuffix(')')}))
+"""
+
+_STAT_ROWS = _union(
+    [f"SELECT '{c}' AS column_name, '{m}' AS metric, CAST({fn}(\"{c}\") AS DOUBLE) AS number_value FROM s"
+     for c in STAGED_NUMERIC_COLUMNS for m, fn in (("mean", "avg"), ("max", "max"), ("min", "min"), ("stddev", "stddev_samp"))]
+)
+
+PROFILE_TABLE_SQL = _staged_with() + f"""
+SELECT 'arrivals_staging' AS table_name, column_name, metric, CAST(value_rank AS INTEGER) AS value_rank, text_value, number_value FROM (
+  SELECT NULL AS column_name, 'n_rows' AS metric, NULL AS value_rank, NULL AS text_value, CAST(count(*) AS DOUBLE) AS number_value FROM s
+  UNION ALL SELECT NULL, 'n_columns', NULL, NULL, 28.0
+  UNION ALL SELECT NULL, 'n_distinct_rows', NULL, NULL, CAST(count(DISTINCT s) AS DOUBLE) FROM s
+  UNION ALL SELECT NULL, 'n_duplicates', NULL, NULL, CAST(count(*) - count(DISTINCT s) AS DOUBLE) FROM s
+  UNION ALL SELECT column_name, 'data_type', NULL,
+         CASE column_type WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END, NULL
+         FROM (DESCRIBE s)
+  UNION ALL SELECT column_name, 'missing_fraction', NULL, NULL, missing_fraction FROM ({PROFILE_MISSING_SQL.removeprefix(_staged_with())})
+  UNION ALL SELECT column_name, metric, NULL, NULL, number_value FROM ({_STAT_ROWS})
+  UNION ALL SELECT column_name, 'top_value', value_rank, value, CAST(n AS DOUBLE) FROM (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS LAST) AS value_rank
+    FROM ({_VALUE_COUNTS})) WHERE value_rank <= 20
+)
+"""
