@@ -577,3 +577,71 @@ def _audit_sql() -> str:
 
 
 AUDIT_MART_SQL = _audit_sql()
+
+
+# Raw source table each mart table is built from.
+MART_SOURCES = {
+    "dim_airport_codes": "airport_codes",
+    "dim_city_demos": "city_demographics",
+    "dim_port": "port_codes",
+    "dim_cit_res": "residence_codes",
+    "dim_mode": "mode_codes",
+    "dim_state": "state_codes",
+    "dim_visa": "visa_codes",
+}
+
+
+def build_table(spark: SparkSession, source_dir: str, mart_table: str, out_dir: str | None = None) -> DataFrame:
+    """Build one mart table from its raw source, write it with its layout, and read it back."""
+    if mart_table not in MART_LAYOUT:
+        raise ValueError(f"unknown mart table {mart_table!r}")
+    _, builder, _, key, n_files = MART_LAYOUT[mart_table]
+    if mart_table == "fact_arrivals":
+        from starmart.plans.arrivals import staged_from_sources
+
+        source = staged_from_sources(spark, source_dir)
+    else:
+        source = dims.read_source(spark, source_dir, MART_SOURCES[mart_table])
+    path = f"{(out_dir or _run_dir(spark, 'build'))}/{mart_table}"
+    _write_layout(builder(source), path, key, n_files)
+    return read_parquet(spark, path)
+
+
+def fact_arrivals_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrivals fact written hash-clustered by filing day into at most 20 files, read back."""
+    return build_table(spark, source_dir, "fact_arrivals")
+
+
+def dim_airport_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport dimension written hash-clustered by ident into at most 20 files, read back."""
+    return build_table(spark, source_dir, "dim_airport_codes")
+
+
+def dim_city_demographics_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city demographics dimension written hash-clustered by city into at most 20 files, read back."""
+    return build_table(spark, source_dir, "dim_city_demos")
+
+
+def dim_port_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The port dimension written as a single file, read back."""
+    return build_table(spark, source_dir, "dim_port")
+
+
+def dim_city_res_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The residence dimension written as a single file, read back."""
+    return build_table(spark, source_dir, "dim_cit_res")
+
+
+def dim_mode_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The travel-mode dimension written as a single file, read back."""
+    return build_table(spark, source_dir, "dim_mode")
+
+
+def dim_state_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The destination-state dimension written as a single file, read back."""
+    return build_table(spark, source_dir, "dim_state")
+
+
+def dim_visa_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visa dimension written as a single file, read back."""
+    return build_table(spark, source_dir, "dim_visa")

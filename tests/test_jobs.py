@@ -80,3 +80,14 @@ def test_balanced_layout_spreads_a_hot_key(spark, tmp_dir):
     assert back.count() == 20000
     per_file = back.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) < 20000 * 0.5
+
+
+def test_builder_queries_write_their_layout(spark, sf_small, tmp_dir):
+    fact = jobs.build_table(spark, sf_small, "fact_arrivals", tmp_dir)
+    files = [f for f in os.listdir(f"{tmp_dir}/fact_arrivals") if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 20
+    located = fact.select("date_file_added", F.input_file_name().alias("f")).distinct()
+    days_files = located.groupBy("date_file_added").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert all(r["n"] == 1 for r in days_files)
+    jobs.build_table(spark, sf_small, "dim_visa", tmp_dir)
+    assert len([f for f in os.listdir(f"{tmp_dir}/dim_visa") if f.endswith(".parquet")]) == 1
