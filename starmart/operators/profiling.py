@@ -205,3 +205,8 @@ def profile(df: DataFrame, table_name: str, k: int = TOP_K) -> DataFrame:
         F.col("n").cast("double").alias("number_value"),
     )
     return stats.unionByName(types).unionByName(dup).unionByName(top)
+
+
+def profile_with_preview(df: DataFrame, table_name: str, k: int = TOP_K, n: int = PREVIEW_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The long profile report and, as a separate output, an ``n``-row preview of the table."""
+    return profile(df, table_name, k), preview(df, n)

@@ -153,7 +153,7 @@ def stage_sources_job(
     """Stage each source into its own Parquet table and profile the staged copy.
 
     Returns ``table_name, n_rows, n_columns`` read back from the written tables.  Profiles go to
-    ``<staging_dir>/_profiles/<table>``.  ``files`` overrides the number of files per table (the
+    ``<staging_dir>/_profiles/<table>`` and ten-row previews to ``<staging_dir>/_previews/<table>``.  ``files`` overrides the number of files per table (the
     defaults suit small data; at scale choose about one file per gigabyte), and ``balanced``
     spreads heavy keys over several writers (see ``write_clustered``).
     """
@@ -168,8 +168,9 @@ def stage_sources_job(
         _write_layout(read_raw(spark, sources, name), path, key, _files(n_files, name, files), balanced)
         written[name] = path
         if profile:
-            report = profiling.profile(read_parquet(spark, path), name)
+            report, sample = profiling.profile_with_preview(read_parquet(spark, path), name)
             report.repartition(1).write.mode("overwrite").parquet(f"{staging_dir.rstrip('/')}/_profiles/{name}")
+            sample.write.mode("overwrite").parquet(f"{staging_dir.rstrip('/')}/_previews/{name}")
     return _counts_report(spark, written)
 
 
@@ -445,7 +446,9 @@ def stage_arrivals_job(spark: SparkSession, arrivals_prefix: str, staging_path:
     _write_layout(staged, staging_path, key, n_files)
     stored = read_parquet(spark, staging_path)
     if profile_path:
-        profiling.profile(stored, "arrivals_staging").repartition(1).write.mode("overwrite").parquet(profile_path)
+        report, sample = profiling.profile_with_preview(stored, "arrivals_staging")
+        report.repartition(1).write.mode("overwrite").parquet(profile_path)
+        sample.write.mode("overwrite").parquet(f"{profile_path.rstrip('/')}_preview")
     return stored.select(*RAW_ARRIVALS_SCHEMA.fieldNames())
 
 

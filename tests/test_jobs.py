@@ -91,3 +91,22 @@ def test_builder_queries_write_their_layout(spark, sf_small, tmp_dir):
     assert all(r["n"] == 1 for r in days_files)
     jobs.build_table(spark, sf_small, "dim_visa", tmp_dir)
     assert len([f for f in os.listdir(f"{tmp_dir}/dim_visa") if f.endswith(".parquet")]) == 1
+
+
+def test_staging_writes_profiles_and_previews(spark, sf_small, tmp_dir):
+    jobs.stage_sources_job(spark, jobs.RawSources.parquet_folder(sf_small), tmp_dir, ["mode_staging", "arrivals_staging"])
+    assert read_parquet(spark, f"{tmp_dir}/_previews/arrivals_staging").count() == 10
+    report = read_parquet(spark, f"{tmp_dir}/_profiles/arrivals_staging")
+    assert report.where("metric = 'n_rows'").first()["number_value"] == read_parquet(spark, f"{tmp_dir}/arrivals_staging").count()
+
+
+def test_quarantine_accepted_rows_pass_no_nulls(spark, sf_small, tmp_dir):
+    from starmart.operators import quality
+    from starmart.plans import audits
+    from starmart.plans.arrivals import staged_from_sources
+
+    staged = staged_from_sources(spark, sf_small)
+    quarantined = audits.quarantine_bad_arrivals_job(spark, staged, f"{tmp_dir}/fact", f"{tmp_dir}/q")
+    accepted = read_parquet(spark, f"{tmp_dir}/fact")
+    assert all(r["passed"] for r in quality.no_nulls_report(accepted).collect())
+    assert accepted.count() + quarantined.count() == staged.count()
