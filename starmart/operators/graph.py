@@ -97,16 +97,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy(F.col("src").alias("_s")).agg(F.sum("w").alias("_out"))
     norm = edges.join(out_w, edges["src"] == out_w["_s"]).select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-    norm = norm.repartition("dst").checkpoint()
+    parts = spark.sparkContext.defaultParallelism
+    # Edges by target and nodes by id share one hash partitioning, so each iteration sums the
+    # contributions per target and joins them to the nodes without moving either.
+    norm = norm.repartition(parts, "dst").checkpoint()
     has_out = out_w.select(F.col("_s").alias("node"), F.lit(True).alias("_has_out"))
-    base = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out")).checkpoint()
+    base = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
+    base = base.repartition(parts, "node").checkpoint()
     cur = base.select("node", "_has_out", F.lit(1.0 / n).alias("score")).cache()
     dangling = cur.agg(F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("score"))), F.lit(0.0))).first()[0]
     for i in range(1, max_iter + 1):
         prev = cur
         contrib = norm.join(F.broadcast(prev.select("node", "score")), norm["src"] == prev["node"])
-        contrib = contrib.groupBy(F.col("dst").alias("_t")).agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
-        joined = base.join(F.broadcast(contrib), base["node"] == contrib["_t"], "left")
+        contrib = contrib.groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
+        joined = base.join(contrib, base["node"] == contrib["dst"], "left")
         score = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling / n))
         cur = joined.select("node", "_has_out", score.alias("score"))
         cur = cur.checkpoint() if i % checkpoint_every == 0 else cur.cache()
