@@ -74,7 +74,8 @@ def unified_schema(declared: StructType, batches: Sequence[DataFrame]) -> Struct
     return StructType(fields)
 
 
-def _to_type(col, source: DataType, target: DataType):
+def cast_widened(col, source: DataType, target: DataType):
+    """Cast a column from its batch type to the unified type (whole doubles become plain digits)."""
     if source == target:
         return col
     if isinstance(target, StringType) and isinstance(source, (FloatType, DoubleType)):
@@ -90,7 +91,7 @@ def union_by_position(declared: StructType, batches: Sequence[DataFrame], surplu
     aligned = [align_batch(b, declared, surplus) for b in batches]
     target = unified_schema(declared, aligned)
     typed = [
-        b.select(*[_to_type(F.col(f.name), b.schema[f.name].dataType, f.dataType).alias(f.name) for f in target.fields])
+        b.select(*[cast_widened(F.col(f.name), b.schema[f.name].dataType, f.dataType).alias(f.name) for f in target.fields])
         for b in aligned
     ]
     out = typed[0]

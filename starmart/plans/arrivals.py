@@ -80,7 +80,7 @@ def stage_arrival_frames(frames: Sequence[DataFrame]) -> DataFrame:
     return union_by_position(RAW_ARRIVALS_SCHEMA, list(frames), SURPLUS_ARRIVAL_COLUMNS)
 
 
-def arrival_mode_code(staged: DataFrame | None = None) -> Column:
+def arrival_mode_code() -> Column:
     """The converted travel mode; rows where it is NULL never enter the fact."""
     return to_int("i94mode")
 

@@ -28,7 +28,7 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def stay_days(fact: DataFrame | None = None) -> Column:
+def stay_days() -> Column:
     """Days between arrival and a recorded departure on or after it; NULL otherwise."""
     departed = F.to_date(F.when(F.col("departure_date") != MISSING_DATE, F.col("departure_date")))
     days = F.datediff(departed, F.col("arrival_date"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.operators.union import _to_type, align_batch
+from starmart.operators.union import align_batch, cast_widened
 from starmart.plans.arrivals import RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS, build_fact, filing_date
 
 EPOCH = "batch_id"
@@ -49,7 +49,7 @@ def staged_stream(spark: SparkSession, folders: Sequence[LandingFolder], max_fil
         aligned = align_batch(raw, RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS)
         parts.append(
             aligned.select(
-                *[_to_type(F.col(f.name), aligned.schema[f.name].dataType, f.dataType).alias(f.name) for f in RAW_ARRIVALS_SCHEMA.fields]
+                *[cast_widened(F.col(f.name), aligned.schema[f.name].dataType, f.dataType).alias(f.name) for f in RAW_ARRIVALS_SCHEMA.fields]
             )
         )
     out = parts[0]
