@@ -51,15 +51,20 @@ def read_code_list(spark: SparkSession, path: str, header: bool = False) -> Data
 
     Lines are kept exactly as written: commas, quotes, tabs, empty and blank lines included,
     because the whole line is the value.  ``header`` drops the first line of each file, which
-    names the column.  Code lists are small files, so each file is read whole by one task,
-    which is what makes "first line" well defined.
+    names the column.  Files are read with the splittable line reader; the first line of a file
+    is the earliest row of the split that starts at offset zero, found with one small grouped
+    minimum per file, so no file is ever read whole by one task.
     """
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
-    exploded = files.select(F.posexplode(lines).alias("line_no", "value"))
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
     if header:
-        exploded = exploded.where(F.col("line_no") > 0)
-    return exploded.select("value")
+        firsts = lines.where(F.col("_start") == 0).groupBy("_file").agg(F.min("_row").alias("_row"))
+        lines = lines.join(firsts, ["_file", "_row"], "left_anti")
+    return lines.select("value")
 
 
 def typed_empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

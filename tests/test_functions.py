@@ -119,3 +119,23 @@ def test_strip_whitespace_removes_tabs(spark):
     # Made-up codes with tabs and spaces around them.
     df = spark.createDataFrame([(" \t303\t ",), ("a b",)], "s string")
     assert [r[0] for r in df.select(strip_whitespace("s")).collect()] == ["303", "a b"]
+
+
+def test_code_list_header_dropped_once_per_file_across_splits(spark, tmp_dir):
+    from starmart.sources.readers import read_code_list
+
+    # Made-up code lines; the file is large enough to be split into many blocks.
+    lines = ["value"] + [f"  {i} =  'LABEL {i}'" if i % 50 else "" for i in range(1, 30001)]
+    for name in ("a.txt", "b.txt"):
+        with open(f"{tmp_dir}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_code_list(spark, tmp_dir, header=True)
+        assert df.rdd.getNumPartitions() > 4
+        values = [r["value"] for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(values) == 2 * 30000
+    assert "value" not in values and values.count("") == 2 * 600
