@@ -47,3 +47,21 @@ def test_projection_prunes_scan(spark, sf_small):
     plan = _plan(df)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("occup" not in line and "visapost" not in line for line in schemas)
+
+
+def test_contract_check_reads_the_table_once(spark, sf_small):
+    from starmart.operators import quality
+    from starmart.plans.dimensions import CITY_DEMOGRAPHICS_SCHEMA, dim_from_sources
+
+    report = quality.contract_report(dim_from_sources(spark, sf_small, "dim_city_demos"), "dim_city_demos", CITY_DEMOGRAPHICS_SCHEMA)
+    import re
+
+    assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(report), re.M)) == 1
+
+
+def test_builders_evaluate_no_python(spark, sf_small):
+    from starmart.plans import audits, reports
+
+    for df in (audits.check_no_nulls(spark, sf_small), reports.stay_length_by_visa(spark, sf_small), star.star_lookup(spark, sf_small)):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
