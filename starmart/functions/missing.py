@@ -11,6 +11,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 from starmart.functions.numbers import ColumnLike, _col
 
 
+# White space and control characters trimmed before a text is read as a number.
+_EDGES = "".join(chr(i) for i in range(33))
+
+
 def fill_null(c: ColumnLike, value, type_name: str) -> Column:
     """Replace NULL with ``value`` cast to the column's own type, so the type never changes."""
     return F.coalesce(_col(c), F.lit(value).cast(type_name))
@@ -34,5 +38,7 @@ def is_missing(c: ColumnLike, data_type: DataType) -> Column:
     if isinstance(data_type, (FloatType, DoubleType)):
         return col.isNull() | F.isnan(col)
     if isinstance(data_type, StringType):
-        return col.isNull() | F.coalesce(F.isnan(col.try_cast("double")), F.lit(False))
+        # Text reads as the number NaN exactly when, edges trimmed, it is "nan" in any case;
+        # comparing the text avoids parsing every value as a number.
+        return col.isNull() | (F.upper(F.btrim(col, F.lit(_EDGES))) == "NAN")
     return col.isNull()
