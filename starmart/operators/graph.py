@@ -12,20 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import BROADCAST_ROW_LIMIT
+from starmart.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
 from starmart.session import ensure_checkpoint_dir
 
 
-def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
+# Groups with more members than this are joined to their root through a broadcast.
+HOT_GROUP_SIZE = 1_000_000
+
+
+def star_edges(members: DataFrame, node: str, group: str, hot_group_size: int = HOT_GROUP_SIZE) -> DataFrame:
     """Link every member of a group to the group's smallest node: ``(src, dst)`` with ``src > dst``.
 
-    This connects the group with one edge per member instead of one per pair.
+    This connects the group with one edge per member instead of one per pair.  Roots come from
+    one grouped minimum (combined before the shuffle).  Joining members back to their root would
+    send a group holding a large share of the rows to one task, so groups above
+    ``hot_group_size`` are split off: their roots (at most rows / ``hot_group_size`` of them) are
+    broadcast and their members join in place, while all other groups use an ordinary shuffle join.
     """
     pairs = members.select(F.col(node).alias("src"), F.col(group).alias("_g")).where(
         F.col("src").isNotNull() & F.col("_g").isNotNull()
     ).distinct()
-    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"))
-    return pairs.join(roots, "_g").where(F.col("src") != F.col("dst")).select("src", "dst")
+    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_size")).checkpoint()
+    hot = roots.where(F.col("_size") > hot_group_size).select("_g", "dst")
+    cold = roots.where(F.col("_size") <= hot_group_size).select("_g", "dst")
+    hot_small = broadcast_if_small(hot)
+    in_hot = pairs.join(hot_small, "_g")
+    in_cold = pairs.join(hot_small.select("_g"), "_g", "left_anti").join(cold, "_g")
+    linked = in_hot.unionByName(in_cold)
+    return linked.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
 def _canonical(edges: DataFrame) -> DataFrame:

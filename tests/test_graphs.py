@@ -46,9 +46,12 @@ def test_components_long_chain(spark):
 
 
 def test_star_edges_link_each_member_once(spark):
-    members = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (4, None)], "id int, g string")
+    members = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (4, None), (5, "b"), (6, "b")], "id int, g string")
     edges = star_edges(members, "id", "g").collect()
-    assert sorted(tuple(r) for r in edges) == [(2, 1), (3, 1)]
+    assert sorted(tuple(r) for r in edges) == [(2, 1), (3, 1), (6, 5)]
+    # With a tiny threshold group "a" is hot and takes the broadcast path; the edges are the same.
+    hot = star_edges(members, "id", "g", hot_group_size=2).collect()
+    assert sorted(tuple(r) for r in hot) == [(2, 1), (3, 1), (6, 5)]
 
 
 def test_travel_parties_match_union_find(spark, sf_small):
