@@ -32,7 +32,7 @@ def star_edges(members: DataFrame, node: str, group: str, hot_group_size: int =
     pairs = members.select(F.col(node).alias("src"), F.col(group).alias("_g")).where(
         F.col("src").isNotNull() & F.col("_g").isNotNull()
     ).distinct()
-    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_size")).checkpoint()
+    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_size")).persist()
     hot = roots.where(F.col("_size") > hot_group_size).select("_g", "dst")
     cold = roots.where(F.col("_size") <= hot_group_size).select("_g", "dst")
     hot_small = broadcast_if_small(hot)

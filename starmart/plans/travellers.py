@@ -25,11 +25,17 @@ def travel_parties(fact: DataFrame) -> DataFrame:
     """
     ids = fact.select(F.col("ID").alias("node")).where(F.col("node").isNotNull()).distinct()
     by_admission = star_edges(fact, "ID", "admission_number")
+    flight_parts = ["airline", "flight_number", "arrival_date", "port", "res", "us_address_state"]
+    # A missing part never makes two records equal, so such records join no flight group.
+    complete = F.lit(True)
+    for part in flight_parts:
+        complete = complete & F.col(part).isNotNull()
     flight_key = F.when(
-        (F.col("arrival_mode") == AIR)
+        complete
+        & (F.col("arrival_mode") == AIR)
         & (F.col("airline") != NO_AIRLINE)
         & ~F.col("flight_number").isin(*NON_FLIGHTS),
-        F.struct("airline", "flight_number", "arrival_date", "port", "res", "us_address_state"),
+        F.struct(*flight_parts),
     )
     flights = fact.select("ID", flight_key.alias("_flight"))
     by_flight = star_edges(flights, "ID", "_flight")
