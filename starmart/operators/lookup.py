@@ -38,7 +38,11 @@ def lowest_label_per_key(dim: DataFrame, key: str, labels: Sequence[str], key_al
     if len(label_aliases) == 1:
         best = F.min(label_aliases[0]).alias(label_aliases[0])
         return stripped.groupBy(key_alias).agg(best)
-    packed = F.min(F.struct(*label_aliases)).alias("_labels")
+    # Lowest label tuple in byte order; as with a single label, a NULL is never the lowest.
+    ordered = []
+    for a in label_aliases:
+        ordered += [F.col(a).isNull().alias(f"_null_{a}"), F.col(a)]
+    packed = F.min(F.struct(*ordered)).alias("_labels")
     return stripped.groupBy(key_alias).agg(packed).select(key_alias, *[F.col(f"_labels.{a}").alias(a) for a in label_aliases])
 
 

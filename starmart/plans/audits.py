@@ -110,19 +110,23 @@ def orphan_fact_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_code_orphans(fact_from_sources(spark, source_dir), mart_dims(spark, source_dir))
 
 
-def key_duplicates(dim: DataFrame, dimension: str, key: str, label: str, strip: bool) -> DataFrame:
-    """``dimension, key, n_rows, n_labels`` for keys on two or more rows; NULL keys are not reported."""
+def key_duplicates(dim: DataFrame, dimension: str, key: str, labels: str | tuple[str, ...], strip: bool) -> DataFrame:
+    """``dimension, key, n_rows, n_labels`` for keys on two or more rows; NULL keys are not reported.
+
+    A label may span several columns (a port's city and state); a label with a NULL part is not counted.
+    """
+    parts = (labels,) if isinstance(labels, str) else labels
     k = strip_whitespace(key) if strip else F.col(key)
-    v = strip_whitespace(label) if strip else F.col(label)
-    grouped = dim.select(k.alias("key"), v.alias("label")).where(F.col("key").isNotNull()).groupBy("key")
-    out = grouped.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("label").alias("n_labels"))
+    vs = [(strip_whitespace(p) if strip else F.col(p)).alias(f"_l{i}") for i, p in enumerate(parts)]
+    grouped = dim.select(k.alias("key"), *vs).where(F.col("key").isNotNull()).groupBy("key")
+    out = grouped.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(*[f"_l{i}" for i in range(len(parts))]).alias("n_labels"))
     return out.where(F.col("n_rows") >= 2).select(F.lit(dimension).alias("dimension"), "key", "n_rows", "n_labels")
 
 
 def dimension_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension keys that occur on several rows, with their number of distinct labels."""
     specs = [
-        ("dim_port", "port", "city", True),
+        ("dim_port", "port", ("city", "state"), True),
         ("dim_cit_res", "city_res", "city_res_desc", True),
         ("dim_state", "us_address_state", "state_desc", True),
         ("dim_mode", "arrival_mode", "arrival_mode_desc", True),
@@ -396,11 +400,13 @@ GROUP BY ALL
 """
 
 
-def _key_dup_sql(dimension: str, dim_sql: str, key: str, label: str, strip: bool) -> str:
+def _key_dup_sql(dimension: str, dim_sql: str, key: str, label: str, strip: bool, second: str | None = None) -> str:
     from starmart.plans.star import _strip
 
     k = _strip(key) if strip else key
     v = _strip(label) if strip else label
+    if second is not None:
+        v = f"({v}) || chr(0) || ({_strip(second) if strip else second})"
     return (
         f"SELECT '{dimension}' AS dimension, key, count(*) AS n_rows, count(DISTINCT label) AS n_labels "
         f"FROM (SELECT {k} AS key, {v} AS label FROM ({dim_sql})) WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2"
@@ -409,7 +415,7 @@ def _key_dup_sql(dimension: str, dim_sql: str, key: str, label: str, strip: bool
 
 DIMENSION_KEY_DUPLICATES_SQL = _union(
     [
-        _key_dup_sql("dim_port", _dim_sql("DIM_PORT_SQL"), "port", "city", True),
+        _key_dup_sql("dim_port", _dim_sql("DIM_PORT_SQL"), "port", "city", True, second="state"),
         _key_dup_sql("dim_cit_res", _dim_sql("DIM_CITY_RES_SQL"), "city_res", "city_res_desc", True),
         _key_dup_sql("dim_state", _dim_sql("DIM_STATE_SQL"), "us_address_state", "state_desc", True),
         _key_dup_sql("dim_mode", _dim_sql("DIM_MODE_SQL"), "arrival_mode", "arrival_mode_desc", True),

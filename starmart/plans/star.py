@@ -210,7 +210,7 @@ def _port_labels_sql() -> str:
     return (
         "SELECT _port_key, port_city, port_state FROM ("
         f"SELECT {_strip('port')} AS _port_key, {_strip('city')} AS port_city, {_strip('state')} AS port_state, "
-        f"row_number() OVER (PARTITION BY {_strip('port')} ORDER BY {_strip('city')} NULLS FIRST, {_strip('state')} NULLS FIRST) AS _rn "
+        f"row_number() OVER (PARTITION BY {_strip('port')} ORDER BY {_strip('city')} NULLS LAST, {_strip('state')} NULLS LAST) AS _rn "
         f"FROM ({DIM_PORT_SQL}) WHERE port IS NOT NULL) WHERE _rn = 1"
     )
 
