@@ -110,3 +110,16 @@ def test_quarantine_accepted_rows_pass_no_nulls(spark, sf_small, tmp_dir):
     accepted = read_parquet(spark, f"{tmp_dir}/fact")
     assert all(r["passed"] for r in quality.no_nulls_report(accepted).collect())
     assert accepted.count() + quarantined.count() == staged.count()
+
+
+def test_audit_enforce_names_every_failure(spark, sf_small, tmp_dir):
+    from starmart.operators.quality import ContractViolation
+
+    jobs.stage_sources_job(spark, jobs.RawSources.parquet_folder(sf_small), f"{tmp_dir}/staging", profile=False)
+    jobs.build_mart_job(spark, f"{tmp_dir}/staging", f"{tmp_dir}/mart")
+    report = jobs.audit_mart_job(spark, f"{tmp_dir}/mart")
+    failed = report.where("NOT passed").collect()
+    with pytest.raises(ContractViolation) as err:
+        jobs.audit_mart_job(spark, f"{tmp_dir}/mart", enforce=True)
+    assert len(err.value.failures) == len(failed) > 0
+    assert all(f"{r['table_name']}.{r['column_name'] or '*'}" in str(err.value) for r in failed)
