@@ -297,9 +297,13 @@ def _filed_on(batch: DataFrame, days: Sequence[_dt.date]) -> DataFrame:
     return batch.where(exact)
 
 
-def fact_rows_filed_on(spark: SparkSession, batch_paths: Sequence[str], days: Sequence[_dt.date]) -> DataFrame:
-    """Fact rows of the records filed on the given days, reading only those raw rows."""
-    batches = [_filed_on(b, days) for b in read_arrival_batches(spark, batch_paths)]
+def fact_rows_filed_on(spark: SparkSession, batch_paths: Sequence[str], days: Sequence[_dt.date], batches: Sequence[DataFrame] | None = None) -> DataFrame:
+    """Fact rows of the records filed on the given days, reading only those raw rows.
+
+    ``batches`` may pass the already-opened batch scans, so repeated calls do not reread footers.
+    """
+    opened = list(batches) if batches is not None else read_arrival_batches(spark, batch_paths)
+    batches = [_filed_on(b, days) for b in opened]
     if not batches:
         return typed_empty_table(spark, FACT_SCHEMA)
     staged = union_by_position(RAW_ARRIVALS_SCHEMA, batches, SURPLUS_ARRIVAL_COLUMNS)
@@ -354,12 +358,13 @@ def backfill_fact_days_job(
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     done = _finished_days(spark, progress_path)
     todo = [d for d in days if d.isoformat() not in done]
+    opened = read_arrival_batches(spark, batch_paths) if todo else []
     jobs = 0
     for start in range(0, len(todo), days_per_job):
         if max_jobs is not None and jobs >= max_jobs:
             break
         chunk = todo[start : start + days_per_job]
-        overwrite_partitions(fact_rows_filed_on(spark, batch_paths, chunk), table_path, [DAY_PARTITION])
+        overwrite_partitions(fact_rows_filed_on(spark, batch_paths, chunk, opened), table_path, [DAY_PARTITION])
         marks = spark.createDataFrame([(d.isoformat(),) for d in chunk], "day string")
         marks.write.mode("append").parquet(progress_path)
         jobs += 1
