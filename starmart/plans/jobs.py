@@ -331,10 +331,15 @@ def refresh_fact_day_job(spark: SparkSession, batch_paths: Sequence[str], day: _
 BACKFILL_SCHEMA = "date_file_added string, n_rows bigint, status string"
 
 
-def _finished_days(spark: SparkSession, progress_path: str) -> set[str]:
+def _recorded_units(spark: SparkSession, progress_path: str) -> set[str]:
+    """Units of work (days or batch names) a progress table records as finished; a small, bounded set."""
     if not path_exists(spark, progress_path):
         return set()
-    return {r[0] for r in read_parquet(spark, progress_path).select("day").distinct().collect()}
+    return {r[0] for r in read_parquet(spark, progress_path).select("unit").distinct().collect()}
+
+
+def _record_units(spark: SparkSession, progress_path: str, units: Sequence[str]) -> None:
+    spark.createDataFrame([(u,) for u in units], "unit string").write.mode("append").parquet(progress_path)
 
 
 def backfill_fact_days_job(
@@ -356,7 +361,7 @@ def backfill_fact_days_job(
     many runs (as an interrupted job would).  Returns one row per day in the range.
     """
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    done = _finished_days(spark, progress_path)
+    done = _recorded_units(spark, progress_path)
     todo = [d for d in days if d.isoformat() not in done]
     opened = read_arrival_batches(spark, batch_paths) if todo else []
     jobs = 0
@@ -365,8 +370,7 @@ def backfill_fact_days_job(
             break
         chunk = todo[start : start + days_per_job]
         overwrite_partitions(fact_rows_filed_on(spark, batch_paths, chunk, opened), table_path, [DAY_PARTITION])
-        marks = spark.createDataFrame([(d.isoformat(),) for d in chunk], "day string")
-        marks.write.mode("append").parquet(progress_path)
+        _record_units(spark, progress_path, [d.isoformat() for d in chunk])
         jobs += 1
     return backfill_report(spark, table_path, progress_path, first, last)
 
@@ -387,7 +391,7 @@ def backfill_report(spark: SparkSession, table_path: str, progress_path: str, fi
     else:
         counts = spark.createDataFrame([], "date_file_added string, n_rows bigint")
     done = (
-        read_parquet(spark, progress_path).select(F.col("day").alias(DAY_PARTITION)).distinct().withColumn("_done", F.lit(True))
+        read_parquet(spark, progress_path).select(F.col("unit").alias(DAY_PARTITION)).distinct().withColumn("_done", F.lit(True))
         if path_exists(spark, progress_path)
         else spark.createDataFrame([], "date_file_added string, _done boolean")
     )
@@ -414,7 +418,7 @@ def incremental_stage_job(
     Returns the staged rows under the declared 28-column schema.
     """
     found = list_arrival_batches(spark, landing_prefix)
-    done = _finished_days(spark, progress_path)
+    done = _recorded_units(spark, progress_path)
     todo = [p for p in found if p.rstrip("/").rsplit("/", 1)[-1] not in done]
     jobs = 0
     for start in range(0, len(todo), batches_per_job):
@@ -430,8 +434,7 @@ def incremental_stage_job(
         for f in typed[1:]:
             out = out.unionByName(f)
         overwrite_partitions(out, staging_path, [BATCH_COLUMN])
-        names = [p.rstrip("/").rsplit("/", 1)[-1] for p in chunk]
-        spark.createDataFrame([(n,) for n in names], "day string").write.mode("append").parquet(progress_path)
+        _record_units(spark, progress_path, [p.rstrip("/").rsplit("/", 1)[-1] for p in chunk])
         jobs += 1
     return read_incremental_staging(spark, staging_path)
 
