@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or need a scratch location use the shared folder named by the session
 setting ``spark.checkpoint.dir``.  On a cluster that setting points at shared storage; the
-library never invents a machine-local folder when it is set.  Only when it is unset (a local
-session, as in tests) does :func:`shared_dir` make a private temporary folder and register it.
+library never invents a machine-local folder when it is set.  Only when it is unset in a local
+session (as in tests) does :func:`shared_dir` make a private temporary folder and register it;
+on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; a machine-local one cannot serve a cluster")
     local = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -106,3 +106,10 @@ def test_contract_renamed_column(spark):
     with pytest.raises(quality.ContractViolation) as err:
         quality.enforce(quality.contract_report(df, "t", contract))
     assert "b" in str(err.value) and "z" in str(err.value)
+
+
+def test_no_batches_give_the_empty_declared_table(spark):
+    from starmart.plans.arrivals import RAW_ARRIVALS_SCHEMA, staged_arrivals
+
+    empty = staged_arrivals(spark, [])
+    assert empty.schema == RAW_ARRIVALS_SCHEMA and empty.count() == 0
