@@ -20,7 +20,14 @@ from starmart.functions import (
     split_key_value,
     strip_quotes,
 )
-from starmart.operators.columns import cast_columns, drop_columns, filter_required, rename_and_reorder, rename_in_place
+from starmart.operators.columns import (
+    cast_columns,
+    drop_columns,
+    filter_required,
+    normalize_headers,
+    rename_and_reorder,
+    rename_in_place,
+)
 from starmart.operators.union import align_batch
 from starmart.plans.arrivals import (
     DROPPED_ARRIVAL_COLUMNS,
@@ -76,6 +83,11 @@ def sink_hash_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def normalize_headers_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City demographics with every space in a column name turned into ``_`` (case and hyphens kept)."""
+    return normalize_headers(read_source(spark, source_dir, "city_demographics"))
+
+
 def rename_and_reorder_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged arrivals with the fact's 22 renames; renamed columns first, in mapping order."""
     return rename_and_reorder(staged_from_sources(spark, source_dir), FACT_RENAMES)
@@ -201,6 +213,7 @@ def _sql(module: str, name: str) -> str:
 
 
 SCAN_PARQUET_SQL = "SELECT * FROM arrival_records"
+NORMALIZE_HEADERS_SQL = "SELECT * FROM city_demographics"
 UNION_BY_POSITION_SQL = _sql("starmart.plans.arrivals", "STAGED_ARRIVALS_SQL")
 UNION_SCHEMA_DRIFT_SQL = """
 SELECT cicid, i94yr, i94mon, i94cit AS i94city, i94res, i94port, arrdate, i94mode, i94addr, depdate, i94bir, i94visa,
