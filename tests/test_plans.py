@@ -65,3 +65,17 @@ def test_builders_evaluate_no_python(spark, sf_small):
     for df in (audits.check_no_nulls(spark, sf_small), reports.stay_length_by_visa(spark, sf_small), star.star_lookup(spark, sf_small)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_report_aggregates_combine_before_the_shuffle(spark, sf_small):
+    import re
+
+    from starmart.plans import reports
+
+    for df in (reports.gender_mix_by_residence(spark, sf_small), reports.top_ports_per_year(spark, sf_small),
+               reports.distinct_travellers_by_port(spark, sf_small)):
+        plan = _plan(df)
+        partial = [m.start() for m in re.finditer(r"Functions \[\d+\]: \[partial_", plan)]
+        assert partial, "expected a partial aggregate"
+        tree = plan.split("\n\n")[0]
+        assert tree.count("HashAggregate") >= 2
