@@ -265,7 +265,7 @@ def refresh_mart_job(
             continue
         try:
             built = builder(read_parquet(spark, f"{staging_dir}/{staging}"))
-            bad = quality.failures(quality.contract_report(built, name, contract))
+            bad = sorted(quality.failures(quality.contract_report(built, name, contract)), key=lambda f: (f[1], f[2] or ""))
             if bad:
                 text = "; ".join(f"{check} {col or '*'}: expected {exp}, got {act}" for _, check, col, exp, act in bad)
                 rows.append((name, staged_counts[staging], None, "failed", text))
@@ -559,10 +559,10 @@ UNION ALL SELECT 'dim_visa', count(*), 2 FROM visa_codes
 """
 
 
-def _audit_sql() -> str:
-    from starmart.plans import audits, dimensions
+def _audit_contracts() -> list[tuple[str, str, str]]:
+    from starmart.plans import dimensions
 
-    contracts = [
+    return [
         ("fact_arrivals", _arrivals_sql("FACT_ARRIVALS_SQL"),
          "ID int, year int, month int, city string, res int, port string, arrival_date date, arrival_mode int, "
          "us_address_state string, departure_date string, age int, visa_code int, date_file_added string, "
@@ -580,8 +580,13 @@ def _audit_sql() -> str:
         ("dim_state", dimensions.DIM_STATE_SQL, "us_address_state string, state_desc string"),
         ("dim_visa", dimensions.DIM_VISA_SQL, "visa_code string, visa_desc string"),
     ]
+
+
+def _audit_sql() -> str:
+    from starmart.plans import audits
+
     parts = []
-    for name, sql, cols in contracts:
+    for name, sql, cols in _audit_contracts():
         columns = [tuple(item.split()) for item in cols.split(", ")]
         parts.append(f"SELECT * FROM ({audits._contract_sql(name, sql, columns)})")
     return "\nUNION ALL\n".join(parts)
@@ -656,3 +661,34 @@ def dim_state_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_visa_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The visa dimension written as a single file, read back."""
     return build_table(spark, source_dir, "dim_visa")
+
+
+def _refresh_sql() -> str:
+    from starmart.plans import audits
+
+    staged_rows = {
+        "fact_arrivals": f"(SELECT count(*) FROM ({STAGE_ARRIVALS_SQL}))",
+        "dim_airport_codes": "(SELECT count(*) FROM airport_codes)",
+        "dim_city_demos": "(SELECT count(*) FROM city_demographics)",
+        "dim_port": "(SELECT count(*) FROM port_codes)",
+        "dim_cit_res": "(SELECT count(*) FROM residence_codes)",
+        "dim_mode": "(SELECT count(*) FROM mode_codes)",
+        "dim_state": "(SELECT count(*) FROM state_codes)",
+        "dim_visa": "(SELECT count(*) FROM visa_codes)",
+    }
+    parts = []
+    for name, sql, cols in _audit_contracts():
+        columns = [tuple(item.split()) for item in cols.split(", ")]
+        findings = audits._contract_sql(name, sql, columns)
+        parts.append(
+            f"SELECT '{name}' AS table_name, {staged_rows[name]} AS rows_staged, "
+            f"CASE WHEN bool_and(passed) THEN (SELECT count(*) FROM ({sql})) END AS rows_published, "
+            "CASE WHEN bool_and(passed) THEN 'published' ELSE 'failed' END AS status, "
+            "string_agg(CASE WHEN NOT passed THEN check_name || ' ' || COALESCE(column_name, '*') || ': expected ' || expected "
+            "|| ', got ' || actual END, '; ' ORDER BY check_name, COALESCE(column_name, '')) AS error "
+            f"FROM ({findings})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REFRESH_MART_SQL = _refresh_sql()
