@@ -488,3 +488,30 @@ WITH s AS ({_staged_sql()})
 SELECT cicid, count(*) AS n_rows, count(DISTINCT s) AS n_versions, min(dtadfile) AS first_filed, max(dtadfile) AS last_filed
 FROM s GROUP BY cicid HAVING count(*) >= 2
 """
+
+
+def _drift_sql() -> str:
+    surplus = ", ".join(f"'{c}'" for c in SURPLUS_ARRIVAL_COLUMNS)
+    batches = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS batch, CAST(row_number() OVER () AS INTEGER) AS position, column_name, {_SPARK_TYPE_NAMES} AS data_type "
+        f"FROM (DESCRIBE {t})"
+        for t in ("arrival_records", "arrival_records_drift")
+    )
+    return f"""
+WITH declared AS (SELECT row_number() OVER () AS k, column_name AS declared_name, {_SPARK_TYPE_NAMES} AS declared_type
+                  FROM (DESCRIBE arrival_records)),
+b AS ({batches}),
+m AS (SELECT *, column_name IN ({surplus}) AS is_surplus,
+             row_number() OVER (PARTITION BY batch, column_name IN ({surplus}) ORDER BY position) AS k FROM b)
+SELECT m.batch, m.position, m.column_name, m.data_type,
+       CASE WHEN NOT is_surplus THEN d.declared_name END AS declared_name,
+       CASE WHEN NOT is_surplus THEN d.declared_type END AS declared_type,
+       CASE WHEN is_surplus OR d.declared_name IS NULL THEN 'surplus'
+            WHEN m.column_name <> d.declared_name AND m.data_type <> d.declared_type THEN 'renamed_retyped'
+            WHEN m.column_name <> d.declared_name THEN 'renamed'
+            WHEN m.data_type <> d.declared_type THEN 'retyped' ELSE 'same' END AS status
+FROM m LEFT JOIN declared d ON m.k = d.k AND NOT m.is_surplus
+"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = _drift_sql()
