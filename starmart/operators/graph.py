@@ -34,11 +34,14 @@ def star_edges(members: DataFrame, node: str, group: str, hot_group_size: int =
     ).distinct()
     roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_size")).persist()
     hot = roots.where(F.col("_size") > hot_group_size).select("_g", "dst")
-    cold = roots.where(F.col("_size") <= hot_group_size).select("_g", "dst")
-    hot_small = broadcast_if_small(hot)
-    in_hot = pairs.join(hot_small, "_g")
-    in_cold = pairs.join(hot_small.select("_g"), "_g", "left_anti").join(cold, "_g")
-    linked = in_hot.unionByName(in_cold)
+    if hot.limit(1).count() == 0:
+        linked = pairs.join(roots.select("_g", "dst"), "_g")
+    else:
+        cold = roots.where(F.col("_size") <= hot_group_size).select("_g", "dst")
+        hot_small = broadcast_if_small(hot)
+        in_hot = pairs.join(hot_small, "_g")
+        in_cold = pairs.join(hot_small.select("_g"), "_g", "left_anti").join(cold, "_g")
+        linked = in_hot.unionByName(in_cold)
     return linked.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
