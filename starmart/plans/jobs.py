@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starmart.operators import profiling, quality
-from starmart.operators.union import align_batch
+from starmart.operators.union import SchemaMismatch, align_batch
 from starmart.plans import dimensions as dims
 from starmart.plans.arrivals import (
     FACT_COLUMNS,
@@ -403,6 +403,15 @@ def backfill_report(spark: SparkSession, table_path: str, progress_path: str, fi
 BATCH_COLUMN = "source_batch"
 
 
+def _check_fits_declared(batch: DataFrame, path: str) -> None:
+    """An incremental staging table keeps the declared types, so a batch holding text where a
+    number is declared cannot be appended without changing the table; reject it by name."""
+    for field in RAW_ARRIVALS_SCHEMA.fields:
+        got = batch.schema[field.name].dataType
+        if isinstance(got, StringType) and not isinstance(field.dataType, StringType):
+            raise SchemaMismatch(f"{path}: column {field.name} is text, the staged table declares {field.dataType.simpleString()}")
+
+
 def incremental_stage_job(
     spark: SparkSession,
     landing_prefix: str,
@@ -428,6 +437,7 @@ def incremental_stage_job(
         frames = []
         for path in chunk:
             batch = align_batch(read_parquet(spark, path), RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS)
+            _check_fits_declared(batch, path)
             frames.append(batch.withColumn(BATCH_COLUMN, F.lit(path.rstrip("/").rsplit("/", 1)[-1])))
         typed = [f.select(*[F.col(c.name).cast(c.dataType) for c in RAW_ARRIVALS_SCHEMA.fields], BATCH_COLUMN) for f in frames]
         out = typed[0]

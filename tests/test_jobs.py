@@ -123,3 +123,15 @@ def test_audit_enforce_names_every_failure(spark, sf_small, tmp_dir):
         jobs.audit_mart_job(spark, f"{tmp_dir}/mart", enforce=True)
     assert len(err.value.failures) == len(failed) > 0
     assert all(f"{r['table_name']}.{r['column_name'] or '*'}" in str(err.value) for r in failed)
+
+
+def test_incremental_staging_rejects_a_text_batch_for_a_number_column(spark, sf_small, tmp_dir):
+    from starmart.operators.union import SchemaMismatch
+
+    raw = spark.read.parquet(os.path.join(sf_small, "arrival_records.parquet"))
+    raw.write.parquet(f"{tmp_dir}/landing/batch_a")
+    raw.withColumn("i94bir", F.col("i94bir").cast("string")).write.parquet(f"{tmp_dir}/landing/batch_b")
+    with pytest.raises(SchemaMismatch):
+        jobs.incremental_stage_job(spark, f"{tmp_dir}/landing/batch_", f"{tmp_dir}/staging", f"{tmp_dir}/progress", batches_per_job=1)
+    staged = jobs.read_incremental_staging(spark, f"{tmp_dir}/staging")
+    assert staged.count() == raw.count()
