@@ -21,9 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from starmart.operators.union import align_batch, cast_widened
+from starmart.operators.union import SchemaMismatch, align_batch, cast_widened
 from starmart.plans.arrivals import RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS, build_fact, filing_date
 
 EPOCH = "batch_id"
@@ -47,6 +47,10 @@ def staged_stream(spark: SparkSession, folders: Sequence[LandingFolder], max_fil
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         raw = reader.parquet(folder.path)
         aligned = align_batch(raw, RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS)
+        for field in RAW_ARRIVALS_SCHEMA.fields:
+            # The streamed table keeps the declared types; text cannot flow into a number column.
+            if isinstance(aligned.schema[field.name].dataType, StringType) and not isinstance(field.dataType, StringType):
+                raise SchemaMismatch(f"{folder.path}: column {field.name} is text, the staged table declares {field.dataType.simpleString()}")
         parts.append(
             aligned.select(
                 *[cast_widened(F.col(f.name), aligned.schema[f.name].dataType, f.dataType).alias(f.name) for f in RAW_ARRIVALS_SCHEMA.fields]
