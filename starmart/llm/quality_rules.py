@@ -8,6 +8,8 @@ host that is found to be junk are rejected along with those that fail the rules
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,40 +31,51 @@ def _without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
-def with_measures(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``documents`` with one struct column ``_quality`` of the fields in ``MEASURES`` and ``n_lines``.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    # Words in three-word windows that occur twice or more; windows are compared by 64-bit hash.
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+    def count(ordered: Column) -> Column:
+        same = lambda x, k: F.coalesce(x["h"] == F.get(ordered, k)["h"], F.lit(False))
+        repeated = F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+
+    def of_windows(h: Column) -> Column:
+        # Only texts with a repeated window need their windows sorted.
+        ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(h)) < F.size(h), bound(ordered, count)).otherwise(F.lit(0))
+
+    return bound(hashes, of_windows)
+
+
+def measures(text: Column) -> Column:
+    """A struct of the fields in ``MEASURES`` and ``n_lines``.
 
     Words are runs of characters other than space and the ASCII controls 9 to 13.  A NULL text has
-    no words.  Three-word windows are compared by 64-bit hash.
+    no words.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, r"[\x09-\x0D\x20]+"), "")
-    out = documents.withColumn("_words", words)
-    n = F.size("_words")
-    starts = F.slice("_words", 1, F.greatest(n - 2, F.lit(0)))
-    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
-    out = out.withColumn("_n_words", n.cast("long")).withColumn("_windows", hashes).drop("_words")
-    # Only texts with a repeated window need their windows sorted.
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    in_order = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    out = out.withColumn("_sorted", F.when(repeats, in_order)).drop("_windows")
-    same = lambda x, k: F.coalesce(x["h"] == F.get("_sorted", k)["h"], F.lit(False))
-    repeated = F.filter("_sorted", lambda x, k: same(x, k - 1) | same(x, k + 1))
-    covered = F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
-    n_repeat_words = F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x09-\x0D\x20]"))
-    out = out.withColumn("_lines", lines)
-    return out.withColumn(
-        "_quality",
-        F.struct(
-            F.col("_n_words").alias("n_words"),
+    count = bound(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated")))
+    rows = bound(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
+    return bound(
+        F.struct(count.alias("words"), rows.alias("lines")),
+        lambda x: F.struct(
+            x["words"]["n"].cast("long").alias("n_words"),
             _without(text, WHITE_SPACE).cast("long").alias("word_chars"),
             (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            F.when(F.col("_sorted").isNull(), F.lit(0)).otherwise(n_repeat_words).cast("long").alias("n_repeat_words"),
-            F.size("_lines").cast("long").alias("n_lines"),
+            x["lines"]["repeated"].cast("long").alias("n_dup_lines"),
+            x["words"]["repeated"].cast("long").alias("n_repeat_words"),
+            x["lines"]["n"].cast("long").alias("n_lines"),
         ),
-    ).drop("_n_words", "_sorted", "_lines")
+    )
 
 
 def base_failed(q: Column) -> Column:
@@ -104,8 +117,8 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     Rows without a host are judged by the rules alone.  Repeated rows, and rows without an id, are
     judged one by one; an empty table gives an empty result.
     """
-    measured = with_measures(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(host_column).alias("host")))
-    q = F.col("_quality")
+    q = F.col("quality")
+    measured = documents.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), measures(F.col(text_column)).alias("quality"))
     judged = measured.select(
         "id", "host", *[q[m].alias(m) for m in MEASURES], base_failed(q).alias("base_failed"), any_rule_failed(q).alias("any_failed")
     )
@@ -126,13 +139,12 @@ def keep_good_documents(documents: DataFrame, text_column: str = "text", host_co
     Hosts are judged over all documents first; only rejected hosts take part in the second pass, so
     texts are never shuffled while those hosts are few.
     """
-    columns = documents.columns
-    measured = with_measures(documents.select(F.col(text_column).alias("text"), F.col(host_column).alias("host")))
-    hosts = host_verdicts(measured, "host", any_rule_failed(F.col("_quality")))
-    rejected = hosts.where("host_rejected").select(F.col("host").alias("_host"))
+    q = measures(F.col(text_column))
+    judged = documents.select(F.col(host_column).alias("host"), bound(q, any_rule_failed).alias("any_failed"))
+    rejected = host_verdicts(judged, "host", F.col("any_failed")).where("host_rejected").select(F.col("host").alias("_host"))
     if rejected.limit(1).count():
         documents = documents.join(rejected, documents[host_column] == rejected["_host"], "left_anti")
-    return with_measures(documents, text_column).where(~base_failed(F.col("_quality"))).select(*columns)
+    return documents.where(~bound(q, base_failed))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
