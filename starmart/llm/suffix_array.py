@@ -30,7 +30,7 @@ LENGTH = 100
 GRAM = 32
 # Bytes of text handled at once, and bytes of pieces in one shard.
 BYTES_AT_ONCE = 1_000_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -126,10 +126,14 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     sample = np.concatenate([ones, twos])
     names, distinct = name_triples(padded, sample) if len(sample) else (np.zeros(0, np.int64), 0)
     if distinct < len(sample):
-        names[suffix_array(names + 1)] = np.arange(len(sample))
+        order = suffix_array(names + 1)
+        names[order] = np.arange(len(sample))
+    else:
+        order = np.empty(len(sample), np.int64)
+        order[names] = np.arange(len(sample))
     rank = np.zeros(n + 3, np.int64)
     rank[sample] = names + 1
-    by_sample = sample[np.argsort(names, kind="stable")]
+    by_sample = sample[order]
     by_sample = by_sample[by_sample < n]
     rest = np.arange(0, n, 3)
     wide = np.int64(len(sample) + 2)
@@ -137,11 +141,12 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     # Merge: count the sampled suffixes before each remaining one, separately for both kinds.
     one, two = by_sample[by_sample % 3 == 1], by_sample[by_sample % 3 == 2]
     before = np.searchsorted(padded[one] * wide + rank[one + 1], padded[rest] * wide + rank[rest + 1])
-    pairs = padded * np.int64(int(s.max(initial=0)) + 1)
-    pairs[:-1] += padded[1:]
-    two_pairs, rest_pairs = pairs[two], pairs[rest]
-    levels = np.unique(np.concatenate([two_pairs, rest_pairs]), return_inverse=True)[1]
-    before = before + np.searchsorted(levels[: len(two)] * wide + rank[two + 2], levels[len(two) :] * wide + rank[rest + 2])
+    symbols = int(s.max(initial=0)) + 1
+    two_pairs, rest_pairs = (padded[at] * np.int64(symbols) + padded[at + 1] for at in (two, rest))
+    if symbols * symbols * int(wide) >= 2**63:  # too large to pack: number the pairs first
+        numbers = np.unique(np.concatenate([two_pairs, rest_pairs]), return_inverse=True)[1]
+        two_pairs, rest_pairs = numbers[: len(two)], numbers[len(two) :]
+    before = before + np.searchsorted(two_pairs * wide + rank[two + 2], rest_pairs * wide + rank[rest + 2])
     out = np.full(n, -1, np.int64)
     out[before + np.arange(len(rest))] = rest
     out[out < 0] = by_sample
