@@ -22,13 +22,15 @@ ORDER = 3
 BACKOFF = 0.4
 # Count given to words that no other document has.
 UNSEEN = 0.5
+# Even 10^13 different n-grams share a hash of this size with another less than once in 5,000 times.
+HASH_BITS = 56
 # Bytes of text in one block, and n-grams in one shard of the count table.
-BLOCK_BYTES = 12_000_000
-SHARD_KEYS = 4_000_000
+BLOCK_BYTES = 8_000_000
+SHARD_KEYS = 1_500_000
 
 
 def ngram_hashes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For n = 1 to ``order``: a 64-bit hash of the n words that end at each word, and each word's text.
+    """For n = 1 to ``order``: a hash of the n words that end at each word, and each word's text.
 
     Words are split at ASCII white space.  Where a text has fewer than n words before, the hash is that of
     the words there are, and so never equals an n-gram's.
@@ -47,7 +49,7 @@ def ngram_hashes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndar
         longer[inside] = (out[-1][inside - 1] * np.uint64(0x9E3779B97F4A7C15)) ^ (current[inside] + np.uint64(n))
         longer ^= longer >> np.uint64(29)
         out.append(longer * np.uint64(0xBF58476D1CE4E5B9))
-    return out, text
+    return [h >> np.uint64(64 - HASH_BITS) for h in out], text
 
 
 def pack(keys: np.ndarray) -> bytes:
@@ -64,7 +66,7 @@ def block_keys(table: pa.Table, order: int, shards: int) -> pa.Table:
     rows = []
     for n, hashes in enumerate(ngram_hashes(table.column("text").combine_chunks(), order)[0], 1):
         keys, counts = np.unique(hashes, return_counts=True)
-        edges = np.searchsorted(keys, np.array([(s << 64) // shards for s in range(shards)], np.uint64)).tolist() + [len(keys)]
+        edges = np.searchsorted(keys, np.array([(s << HASH_BITS) // shards for s in range(shards)], np.uint64)).tolist() + [len(keys)]
         rows += [
             {"block": table.column("block")[0].as_py(), "n": n, "shard": s, "keys": pack(keys[a:b]), "counts": counts[a:b].astype(np.int32).tobytes()}
             for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a

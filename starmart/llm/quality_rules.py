@@ -19,7 +19,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINE_SHARE = 0.3
-# A host is junk when its shrunk failure rate reaches this.
+# A host is junk when its shrunk failure rate reaches this, and is nearer to all than to the average.
 MAX_HOST_FAILURE_RATE = 0.9
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
@@ -108,7 +108,7 @@ def host_verdicts(judged: DataFrame, host_column: str, failed: Column) -> DataFr
     strength = min(max(within / between - 1, 2.0), 10_000.0) if between > 0 else 10_000.0
     rate = (k + F.lit(mean * strength)) / (n + F.lit(strength))
     hosts = hosts.withColumn("host_failure_rate", rate)
-    return hosts.withColumn("host_rejected", F.col("host_failure_rate") >= MAX_HOST_FAILURE_RATE)
+    return hosts.withColumn("host_rejected", F.col("host_failure_rate") >= max(MAX_HOST_FAILURE_RATE, (1 + mean) / 2))
 
 
 def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:

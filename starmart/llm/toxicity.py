@@ -180,7 +180,7 @@ class Scorer:
             inputs[here] = word_inputs(distinct, odds)[code[here]]
         at, text = windows(offsets)
         # A toxic text teaches by its most suspicious window, a clean one by that and another.
-        suspicion = np.where(at >= 0, inputs[at].max(axis=2), 0).max(axis=1)
+        suspicion = inputs.max(axis=1)[at].max(axis=1)
         order = np.lexsort((-suspicion, text))
         first = order[np.unique(text[order], return_index=True)[1]]
         others = np.random.default_rng(5).permutation(np.flatnonzero(toxic[text] == 0))[: len(texts)]
