@@ -17,15 +17,25 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 _EXACT = "decimal(38,18)"
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _plain(c: ColumnLike) -> Column:
+    """The value, or NULL for text that is no decimal number, such as ``12d``, which a cast would read.
+
+    The type is known when the query is planned, so columns of numbers are not tested at all.
+    """
+    col = _col(c)
+    return F.when((F.typeof(col) != "string") | col.cast("string").rlike(PLAIN_NUMBER), col)
+
+
 def to_integer(c: ColumnLike, type_name: str = "int", exact: bool = False) -> Column:
     """Truncate a number or numeric text toward zero into an integral type; junk gives NULL."""
-    return _col(c).try_cast(_EXACT if exact else "double").try_cast(type_name)
+    return _plain(c).try_cast(_EXACT if exact else "double").try_cast(type_name)
 
 
 def to_int(c: ColumnLike) -> Column:
@@ -40,7 +50,7 @@ def to_bigint(c: ColumnLike) -> Column:
 
 def to_float(c: ColumnLike) -> Column:
     """32-bit float conversion of a number or numeric text; junk gives NULL."""
-    return _col(c).try_cast("float")
+    return _plain(c).try_cast("float")
 
 
 def to_integer_text(c: ColumnLike) -> Column:

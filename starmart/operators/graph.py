@@ -95,21 +95,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return out.select("node", F.coalesce("component", "node").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500, checkpoint_every: int = 10, max_broadcast: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``node, score`` by PageRank over weighted directed edges ``src, dst, w``.
 
     rank(p) = (1 - d)/N + d * (sum over q->p of rank(q) * w(q,p) / out(q) + dangling / N), where
     ``dangling`` is the total rank of nodes without out-edges.  Iterates until the L1 change is
-    below ``tol``.  The node set must be small enough to broadcast (it is checked); edges may be
-    many.  Edges are hash-partitioned by target once, so each iteration joins them with the
-    broadcast scores and sums per target without a shuffle.  Scores are cached per iteration and
+    below ``tol``, and raises if ``max_iter`` iterations do not get there.  Edges are hash-partitioned by
+    target once.  Scores of up to ``max_broadcast`` nodes are broadcast, so each iteration joins and
+    sums them without a shuffle; more nodes are joined by shuffling.  Scores are cached per iteration and
     checkpointed every ``checkpoint_every`` iterations.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    n = nodes.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"pagerank needs at most {BROADCAST_ROW_LIMIT} nodes, got more")
+    n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy(F.col("src").alias("_s")).agg(F.sum("w").alias("_out"))
@@ -125,7 +123,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     dangling = cur.agg(F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("score"))), F.lit(0.0))).first()[0]
     for i in range(1, max_iter + 1):
         prev = cur
-        contrib = norm.join(F.broadcast(prev.select("node", "score")), norm["src"] == prev["node"])
+        scores = prev.select("node", "score")
+        contrib = norm.join(F.broadcast(scores) if n <= max_broadcast else scores, norm["src"] == prev["node"])
         contrib = contrib.groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_c"))
         joined = base.join(contrib, base["node"] == contrib["dst"], "left")
         score = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling / n))
@@ -140,4 +139,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling, delta = stats[0], stats[1]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"pagerank did not converge in {max_iter} iterations")
     return cur.select("node", "score")

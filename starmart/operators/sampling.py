@@ -12,8 +12,9 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float | Ma
     """Keep each row independently with its stratum's probability (one rate for all, or per stratum).
 
     A single rate gives a proportionate stratified sample: every stratum of size ``m`` yields about
-    ``fraction * m`` rows.  The draw is ``rand(seed)``, so the same seed and the same input files
-    give the same sample; no stratum is collected or counted first.
+    ``fraction * m`` rows.  The draw is a hash of the row and the seed, so the same seed and rows give
+    the same sample on any cluster; rows equal in every column are drawn together.  No stratum is
+    collected or counted first.
     """
     if isinstance(fraction, Mapping):
         rate = F.lit(0.0)
@@ -24,4 +25,5 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], fraction: float | Ma
             rate = F.when(cond, F.lit(float(p))).otherwise(rate)
     else:
         rate = F.lit(float(fraction))
-    return df.where(F.rand(seed) < rate)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), F.lit(2**53)) / F.lit(float(2**53))
+    return df.where(draw < rate)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starmart.operators import profiling, quality
-from starmart.operators.union import SchemaMismatch, align_batch
+from starmart.operators.union import SchemaMismatch, align_batch, cast_widened
 from starmart.plans import dimensions as dims
 from starmart.plans.arrivals import (
     FACT_COLUMNS,
@@ -439,7 +439,7 @@ def incremental_stage_job(
             batch = align_batch(read_parquet(spark, path), RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS)
             _check_fits_declared(batch, path)
             frames.append(batch.withColumn(BATCH_COLUMN, F.lit(path.rstrip("/").rsplit("/", 1)[-1])))
-        typed = [f.select(*[F.col(c.name).cast(c.dataType) for c in RAW_ARRIVALS_SCHEMA.fields], BATCH_COLUMN) for f in frames]
+        typed = [f.select(*[cast_widened(F.col(c.name), f.schema[c.name].dataType, c.dataType).alias(c.name) for c in RAW_ARRIVALS_SCHEMA.fields], BATCH_COLUMN) for f in frames]
         out = typed[0]
         for f in typed[1:]:
             out = out.unionByName(f)

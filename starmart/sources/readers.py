@@ -25,7 +25,7 @@ def _normalize_headers(df: DataFrame) -> DataFrame:
 
 def _read_delimited(spark: SparkSession, path: str, sep: str, header: bool, schema: str | None = None) -> DataFrame:
     reader = spark.read.option("header", header).option("sep", sep).option("inferSchema", False)
-    reader = reader.option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    reader = reader.option("mode", "PERMISSIVE").option("encoding", "UTF-8").option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

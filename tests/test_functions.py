@@ -139,3 +139,13 @@ def test_code_list_header_dropped_once_per_file_across_splits(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(values) == 2 * 30000
     assert "value" not in values and values.count("") == 2 * 600
+
+
+def test_only_plain_decimal_text_is_a_number(spark):
+    from starmart.functions.numbers import to_float, to_int
+
+    texts = ["12", " -3.7 ", "1e3", "12d", "7f", "0x1p3", "NaN", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_int("t").alias("i"), to_float("t").alias("f")).collect()
+    assert [r["i"] for r in rows] == [12, -3, 1000, None, None, None, None, None, None]
+    assert [r["f"] is None for r in rows] == [False] * 3 + [True] * 6
+    assert spark.range(1).select(to_int(F.lit(2.9)).alias("i")).first()["i"] == 2

@@ -143,3 +143,13 @@ def test_port_clusters_cover_busy_ports(spark, sf_medium):
     busy = fact.groupBy("port").count().where("count >= 100").count()
     assert clusters.count() == busy
     assert set(r["cluster"] for r in clusters.collect()) <= set(range(5))
+
+
+def test_pagerank_without_broadcast_and_without_convergence(spark):
+    nodes = spark.createDataFrame([(n,) for n in "abc"], "node string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "c", 1.0)], "src string, dst string, w double")
+    small = {r["node"]: r["score"] for r in pagerank(nodes, edges, tol=1e-4).collect()}
+    large = {r["node"]: r["score"] for r in pagerank(nodes, edges, tol=1e-4, max_broadcast=0).collect()}
+    assert small == pytest.approx(large)
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, edges, max_iter=2)
