@@ -3,8 +3,7 @@
 Dimension keys are compared with leading and trailing white space removed, and a key with several
 labels keeps its lowest label, so a lookup never multiplies fact rows.  A reduced dimension is
 broadcast only after its row count is checked against a bound; above it, the join stays a shuffle
-join (with adaptive skew handling), so a dimension that grows with the data never overwhelms the
-executors' memory.
+join, so a dimension that grows with the data never overwhelms the executors' memory.
 """
 
 from __future__ import annotations
