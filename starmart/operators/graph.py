@@ -12,14 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
+from starmart.operators.lookup import BROADCAST_ROW_LIMIT, HOT_GROUP_SIZE, broadcast_if_small, join_hot_keys
 from starmart.session import ensure_checkpoint_dir
 
 
-# Groups with more members than this are joined to their root through a broadcast.
-HOT_GROUP_SIZE = 1_000_000
-
-
 def star_edges(members: DataFrame, node: str, group: str, hot_group_size: int = HOT_GROUP_SIZE) -> DataFrame:
     """Link every member of a group to the group's smallest node: ``(src, dst)`` with ``src > dst``.
 
@@ -51,17 +47,17 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_size: int) -> DataFrame:
     # For each edge (hi, lo), point hi at the smallest node around lo (lo itself or a smaller neighbour).
     lows = edges.groupBy(F.col("src").alias("_n")).agg(F.min("dst").alias("_m"))
-    joined = edges.join(lows, edges["dst"] == lows["_n"], "left")
+    joined = join_hot_keys(edges, "dst", lows, "_n", "left", hot_size)
     return joined.select("src", F.coalesce("_m", "dst").alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_size: int) -> DataFrame:
     # For each node u with smaller neighbours, link u and those neighbours to the smallest of them.
     lows = edges.groupBy(F.col("src").alias("_n")).agg(F.min("dst").alias("_m"))
-    joined = edges.join(lows, edges["src"] == lows["_n"])
+    joined = join_hot_keys(edges, "src", lows, "_n", "inner", hot_size)
     moved = joined.where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     return moved.unionByName(lows.select(F.col("_n").alias("src"), F.col("_m").alias("dst"))).distinct()
 
@@ -77,15 +73,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, hot_size: int = HOT_GROUP_SIZE) -> DataFrame:
     """``node, component`` for every node: the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type.
+    Nodes with more than ``hot_size`` edges are spread over tasks.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current, hot_size).checkpoint(), hot_size).checkpoint()
         if _is_star_forest(current):
             break
     else:

@@ -3,7 +3,8 @@
 Dimension keys are compared with leading and trailing white space removed, and a key with several
 labels keeps its lowest label, so a lookup never multiplies fact rows.  A reduced dimension is
 broadcast only after its row count is checked against a bound; above it, the join stays a shuffle
-join, so a dimension that grows with the data never overwhelms the executors' memory.
+join, so a dimension that grows with the data never overwhelms the executors' memory.  Where few keys
+may hold most rows, ``join_hot_keys`` keeps them from meeting in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from starmart.functions.text import strip_whitespace
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 500_000
 
+# Keys with more rows than this are joined through a broadcast of their values.
+HOT_GROUP_SIZE = 1_000_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows; otherwise leave it as is.
@@ -49,3 +53,22 @@ def left_lookup(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str,
     """Left-join ``dim`` (one row per key) onto ``fact``; every fact row stays exactly once."""
     small = broadcast_if_small(dim, max_rows)
     return fact.join(small, fact_key == small[dim_key], "left").drop(small[dim_key])
+
+
+def join_hot_keys(rows: DataFrame, key: str, values: DataFrame, values_key: str, how: str = "inner", hot_size: int = HOT_GROUP_SIZE) -> DataFrame:
+    """Join ``values`` (one row per key) onto ``rows`` when a few keys may hold most of the rows.
+
+    Keys with more than ``hot_size`` rows number at most rows / ``hot_size``: their values are
+    broadcast and their rows join where they are.  All other keys use an ordinary shuffle join.  The
+    two sides must not share column names.
+    """
+    hot = rows.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_size).select("_hot").persist()
+    same = F.col(key) == F.col(values_key)
+    if hot.isEmpty():
+        return rows.join(values, same, how)
+    hot = broadcast_if_small(hot)
+    hot_values = broadcast_if_small(values.join(hot, F.col(values_key) == F.col("_hot"), "left_semi"))
+    in_hot = F.col(key) == F.col("_hot")
+    return rows.join(hot, in_hot, "left_semi").join(hot_values, same, how).unionByName(
+        rows.join(hot, in_hot, "left_anti").join(values, same, how)
+    )

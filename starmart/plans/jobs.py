@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from starmart.operators import profiling, quality
 from starmart.operators.union import SchemaMismatch, align_batch, cast_widened
@@ -37,7 +37,8 @@ from starmart.sources.readers import (
     typed_empty_table,
 )
 from starmart.schemas import schema
-from starmart.sources.sinks import overwrite_partitions, path_exists, write_clustered, write_single_file
+from starmart.sources.published import publish, read_published
+from starmart.sources.sinks import overwrite_partitions, path_exists, write_clustered, write_overwrite, write_single_file
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def _text_reader(sources: RawSources, spark: SparkSession, path: str, kind: str)
 
 # Staging table -> (source field of RawSources, reader kind, clustering key, number of files).
 STAGING_LAYOUT: dict[str, tuple[str, str, str | None, int]] = {
-    "arrivals_staging": ("arrivals_prefix", "arrivals", "dtadfile", 20),
+    "arrivals_staging": ("arrivals_prefix", "arrivals", None, 20),
     "airport_staging": ("airports", "csv", "ident", 20),
     "city_staging": ("cities", "semicolon", "city", 20),
     "port_staging": ("ports", "tsv", "port", 1),
@@ -221,7 +222,7 @@ def audit_mart_job(spark: SparkSession, mart_dir: str, tables: Sequence[str] | N
     """Check each stored mart table against its contract; optionally raise naming every failure."""
     parts = []
     for name in _check_names(tables):
-        stored = read_parquet(spark, f"{mart_dir.rstrip('/')}/{name}")
+        stored = read_published(spark, f"{mart_dir.rstrip('/')}/{name}")
         parts.append(quality.contract_report(stored, name, MART_LAYOUT[name][2]))
     report = parts[0]
     for p in parts[1:]:
@@ -242,7 +243,9 @@ def refresh_mart_job(
 ) -> DataFrame:
     """Stage, build, check and publish each mart table; a table is published only if every check passes.
 
-    A failing table keeps its previously published files and the others go on.  Returns one row
+    Each table is written beside its published version and checked there before it goes live, so a
+    failing or stopped table keeps what was published, and the others go on.  Read the tables with
+    ``sources.published.read_published``.  Returns one row
     per table: ``table_name, rows_staged, rows_published, status, error``.
     """
     names = _check_names(tables)
@@ -265,15 +268,17 @@ def refresh_mart_job(
             continue
         try:
             built = builder(read_parquet(spark, f"{staging_dir}/{staging}"))
-            bad = sorted(quality.failures(quality.contract_report(built, name, contract)), key=lambda f: (f[1], f[2] or ""))
-            if bad:
-                text = "; ".join(f"{check} {col or '*'}: expected {exp}, got {act}" for _, check, col, exp, act in bad)
-                rows.append((name, staged_counts[staging], None, "failed", text))
-                continue
-            path = f"{mart_dir}/{name}"
-            _write_layout(built, path, key, _files(n_files, name, files), balanced)
-            published = read_parquet(spark, path).count()
-            rows.append((name, staged_counts[staging], published, "published", None))
+            stored = publish(
+                spark,
+                f"{mart_dir}/{name}",
+                lambda folder: _write_layout(built, folder, key, _files(n_files, name, files), balanced),
+                lambda written: quality.enforce(quality.contract_report(written, name, contract)),
+            )
+            rows.append((name, staged_counts[staging], stored.count(), "published", None))
+        except quality.ContractViolation as exc:
+            bad = sorted(exc.failures, key=lambda f: (f[1], f[2] or ""))
+            text = "; ".join(f"{check} {col or '*'}: expected {exp}, got {act}" for _, check, col, exp, act in bad)
+            rows.append((name, staged_counts[staging], None, "failed", text))
         except Exception as exc:
             rows.append((name, staged_counts.get(staging), None, "failed", f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
@@ -285,9 +290,9 @@ DAY_PARTITION = "date_file_added"
 def _filed_on(batch: DataFrame, days: Sequence[_dt.date]) -> DataFrame:
     """Raw rows of one batch filed on any of ``days``, with a predicate on the raw column that
     Parquet can use to skip row groups."""
-    field = batch.schema.fields[[f.name for f in batch.schema.fields].index("dtadfile")]
+    field = batch.schema["dtadfile"]
     texts = [d.strftime("%Y%m%d") for d in days]
-    if isinstance(field.dataType, IntegralType):
+    if isinstance(field.dataType, NumericType):
         return batch.where(F.col("dtadfile").isin([int(t) for t in texts]))
     col = F.col("dtadfile").cast("string")
     padded = F.when(col.rlike("^[0-9]{1,7}$"), F.lpad(col, 8, "0")).otherwise(col)
@@ -303,7 +308,7 @@ def fact_rows_filed_on(spark: SparkSession, batch_paths: Sequence[str], days: Se
     ``batches`` may pass the already-opened batch scans, so repeated calls do not reread footers.
     """
     opened = list(batches) if batches is not None else read_arrival_batches(spark, batch_paths)
-    batches = [_filed_on(b, days) for b in opened]
+    batches = [_filed_on(align_batch(b, RAW_ARRIVALS_SCHEMA, SURPLUS_ARRIVAL_COLUMNS), days) for b in opened]
     if not batches:
         return typed_empty_table(spark, FACT_SCHEMA)
     staged = union_by_position(RAW_ARRIVALS_SCHEMA, batches, SURPLUS_ARRIVAL_COLUMNS)
@@ -318,13 +323,30 @@ def read_day_partitioned_fact(spark: SparkSession, table_path: str) -> DataFrame
 
 def fill_day_partitioned_fact(fact: DataFrame, table_path: str) -> None:
     """Write a whole fact as a table partitioned by filing day."""
-    fact.repartition(DAY_PARTITION).write.mode("overwrite").partitionBy(DAY_PARTITION).parquet(table_path)
+    fact.hint("rebalance", DAY_PARTITION).write.mode("overwrite").partitionBy(DAY_PARTITION).parquet(table_path)
+
+
+def _replace_days(spark: SparkSession, rows: DataFrame, days: Sequence[_dt.date], table_path: str) -> None:
+    """Make ``rows`` the whole content of the given days' partitions.
+
+    A partition overwrite leaves days without rows alone, so a stored day that has none left is
+    overwritten with an empty file.
+    """
+    folders = {d.isoformat(): f"{table_path.rstrip('/')}/{DAY_PARTITION}={d.isoformat()}" for d in days}
+    stored = {day: folder for day, folder in folders.items() if path_exists(spark, folder)}
+    overwrite_partitions(rows, table_path, [DAY_PARTITION])
+    if not stored:
+        return
+    filled = {r[0] for r in rows.select(DAY_PARTITION).distinct().collect()}
+    for day, folder in stored.items():
+        if day not in filled:
+            write_overwrite(typed_empty_table(spark, FACT_SCHEMA).drop(DAY_PARTITION), folder)
 
 
 def refresh_fact_day_job(spark: SparkSession, batch_paths: Sequence[str], day: _dt.date, table_path: str) -> DataFrame:
     """Rebuild one filing day of the day-partitioned fact; every other partition is left untouched."""
     rows = fact_rows_filed_on(spark, batch_paths, [day])
-    overwrite_partitions(rows, table_path, [DAY_PARTITION])
+    _replace_days(spark, rows, [day], table_path)
     return read_day_partitioned_fact(spark, table_path)
 
 
@@ -369,7 +391,7 @@ def backfill_fact_days_job(
         if max_jobs is not None and jobs >= max_jobs:
             break
         chunk = todo[start : start + days_per_job]
-        overwrite_partitions(fact_rows_filed_on(spark, batch_paths, chunk, opened), table_path, [DAY_PARTITION])
+        _replace_days(spark, fact_rows_filed_on(spark, batch_paths, chunk, opened), chunk, table_path)
         _record_units(spark, progress_path, [d.isoformat() for d in chunk])
         jobs += 1
     return backfill_report(spark, table_path, progress_path, first, last)
@@ -443,7 +465,7 @@ def incremental_stage_job(
         out = typed[0]
         for f in typed[1:]:
             out = out.unionByName(f)
-        overwrite_partitions(out, staging_path, [BATCH_COLUMN])
+        overwrite_partitions(out, staging_path, [BATCH_COLUMN], gather=False)
         _record_units(spark, progress_path, [p.rstrip("/").rsplit("/", 1)[-1] for p in chunk])
         jobs += 1
     return read_incremental_staging(spark, staging_path)

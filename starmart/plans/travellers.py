@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from starmart.operators.clustering import kmeans
 from starmart.operators.graph import connected_components, pagerank, star_edges
+from starmart.operators.lookup import join_hot_keys
 from starmart.plans.arrivals import fact_from_sources
 from starmart.plans.reports import AIR
 
@@ -40,8 +41,8 @@ def travel_parties(fact: DataFrame) -> DataFrame:
     flights = fact.select("ID", flight_key.alias("_flight"))
     by_flight = star_edges(flights, "ID", "_flight")
     labels = connected_components(ids, by_admission.unionByName(by_flight))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "component")
+    sizes = labels.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
+    out = join_hot_keys(labels, "component", sizes, "_c")
     return out.select(F.col("node").alias("ID"), F.col("component").alias("component_id"), "component_size")
 
 

@@ -41,17 +41,18 @@ def write_single_file(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], num_files_per_partition: int | None = None) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], gather: bool = True) -> None:
     """Replace only the partitions that ``df`` holds rows for; all other partitions stay as they are.
 
-    Rows are clustered by the partition columns first, so each partition is written by few tasks.
+    Rows are gathered by the partition columns, so small partitions get few files, while adaptive
+    execution spreads a large partition over several writers.  Turn ``gather`` off when each
+    input task already holds few partitions: rows are then written where they are, with no shuffle.
     """
-    cols = list(partition_cols)
-    clustered = df.repartition(*cols) if num_files_per_partition is None else df.repartition(num_files_per_partition, *cols)
+    rows = df.hint("rebalance", *partition_cols) if gather else df
     (
-        clustered.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 

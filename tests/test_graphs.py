@@ -153,3 +153,12 @@ def test_pagerank_without_broadcast_and_without_convergence(spark):
     assert small == pytest.approx(large)
     with pytest.raises(RuntimeError):
         pagerank(nodes, edges, max_iter=2)
+
+
+def test_components_with_hot_nodes_match_the_plain_join(spark):
+    # Made-up graph: a hub with many links, a chain and a lone node.
+    links = [(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(50, 70)]
+    nodes = spark.createDataFrame([(i,) for i in range(80)], "node int")
+    edges = spark.createDataFrame(links, "src int, dst int")
+    found = {r["node"]: r["component"] for r in connected_components(nodes, edges, hot_size=5).collect()}
+    assert found == {i: 0 if i < 40 else 50 if 50 <= i <= 70 else i for i in range(80)}

@@ -135,3 +135,65 @@ def test_incremental_staging_rejects_a_text_batch_for_a_number_column(spark, sf_
         jobs.incremental_stage_job(spark, f"{tmp_dir}/landing/batch_", f"{tmp_dir}/staging", f"{tmp_dir}/progress", batches_per_job=1)
     staged = jobs.read_incremental_staging(spark, f"{tmp_dir}/staging")
     assert staged.count() == raw.count()
+
+
+def test_a_failed_or_stopped_publication_keeps_the_current_version(spark, tmp_dir):
+    from starmart.sources.published import publish, read_published
+
+    table = f"{tmp_dir}/t"
+    publish(spark, table, lambda folder: spark.range(3).write.parquet(folder))
+
+    def half_written(folder):
+        spark.range(9).write.parquet(folder)
+        raise OSError("made-up failure after the rows are written")
+
+    def reject(stored):
+        raise ValueError("made-up failed check")
+
+    with pytest.raises(OSError):
+        publish(spark, table, half_written)
+    with pytest.raises(ValueError):
+        publish(spark, table, lambda folder: spark.range(9).write.parquet(folder), reject)
+    # A version whose job was killed before it went live.
+    spark.range(9).write.parquet(f"{table}/_versions/stopped")
+    assert read_published(spark, table).count() == 3
+    publish(spark, table, lambda folder: read_published(spark, table).union(spark.range(1)).write.parquet(folder))
+    assert read_published(spark, table).count() == 4
+
+
+def test_rebuilding_a_day_that_lost_all_its_rows_empties_it(spark, sf_small, tmp_dir):
+    import datetime as dt
+
+    from starmart.plans.arrivals import build_fact, staged_arrivals
+
+    raw = spark.read.parquet(os.path.join(sf_small, "arrival_records.parquet"))
+    day = raw.where("dtadfile rlike '^2016[0-9]{4}$'").agg(F.min("dtadfile")).first()[0]
+    gone = dt.date(int(day[:4]), int(day[4:6]), int(day[6:]))
+    # The batch names its filing day otherwise, as some exports do.
+    raw.where(~F.col("dtadfile").eqNullSafe(F.lit(day))).withColumnRenamed("dtadfile", "filed").write.parquet(f"{tmp_dir}/batch")
+    fact = build_fact(staged_arrivals(spark, [os.path.join(sf_small, "arrival_records.parquet")]))
+    for job in ("refresh", "backfill"):
+        table = f"{tmp_dir}/{job}"
+        jobs.fill_day_partitioned_fact(fact, table)
+        before = jobs.read_day_partitioned_fact(spark, table)
+        others = before.where(F.col("date_file_added") != gone.isoformat()).count()
+        assert others < before.count()
+        if job == "refresh":
+            jobs.refresh_fact_day_job(spark, [f"{tmp_dir}/batch"], gone, table)
+        else:
+            jobs.backfill_fact_days_job(spark, [f"{tmp_dir}/batch"], gone, gone + dt.timedelta(days=2), table, f"{tmp_dir}/progress")
+        after = jobs.read_day_partitioned_fact(spark, table)
+        assert after.where(F.col("date_file_added") == gone.isoformat()).count() == 0
+        assert after.count() == others
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_dir):
+    from starmart.sources.sinks import overwrite_partitions
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(0, 200000, 1, 8).select(F.lit("one").alias("day"), F.xxhash64("id").alias("v"))
+        overwrite_partitions(rows, f"{tmp_dir}/p", ["day"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(f"{tmp_dir}/p/day=one") if f.endswith(".parquet")]) > 1
