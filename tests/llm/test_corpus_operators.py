@@ -89,6 +89,13 @@ def test_benchmark_leaks_copies_and_rewordings(spark, documents):
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 6} and kept.columns == documents(texts).columns
 
 
+def test_benchmark_items_in_other_scripts(spark, documents):
+    items = ["Какая река самая длинная в Европе? Самая длинная река Европы это Волга", "Ποιο είναι το ψηλότερο βουνό της Ελλάδας; Ο Όλυμπος", "___ --- !"]
+    texts = ["Введение. " + items[0] + ". Конец", "Απάντηση: " + items[1], "Просто другой текст о погоде", "___ --- !"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(texts), benchmark).collect()} == {(0, 0), (1, 1)}
+
+
 def test_toxicity_on_texts_the_scorer_has_not_seen(spark):
     # Made-up stems stand for insults; endings vary, so that new forms appear among the held-out texts.
     rng = random.Random(9)
