@@ -1,8 +1,8 @@
 """Licence notices within documents, by Dice coefficient over word bigrams.
 
-Every stretch of a text that is as long as a template could be its notice.  A template is pruned where
-too few of its bigrams lie close enough together to reach the threshold at that size; the exact
-coefficient is computed for the stretches that remain.
+Every stretch of a text, of any length, could be a notice.  A template is pruned where the text has too
+few of its bigrams for any stretch to reach the threshold; the exact coefficient is computed for the
+stretches that remain.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm.tables import read_table
-from starmart.llm.words import slices, split_words, word_numbers
+from starmart.llm.words import number_words, slices, split_words, word_numbers
 
 MIN_DICE = 0.8
 # Licence identifiers and the wording of their notices.
@@ -47,34 +47,62 @@ class Templates:
         texts = pa.array([text for _, text in templates], pa.string())
         self.vocabulary = pa.array(sorted(set(split_words(texts)[0].to_pylist()) - {""}), pa.string())
         numbers, offsets = word_numbers(texts, self.vocabulary)
-        self.base = len(self.vocabulary) + 1
-        self.lengths = np.diff(offsets)
-        self.bigrams = [np.unique(self.pairs(numbers[a:b])) for a, b in zip(offsets, offsets[1:])]
+        self.bigrams = [np.unique(bigrams_of(numbers[a:b])) for a, b in zip(offsets, offsets[1:])]
+        # A stretch has at least the bigrams it shares, so it must share this many to reach the threshold.
+        self.least = [next(c for c in range(1, len(b) + 1) if 2 * c / (c + len(b)) >= MIN_DICE) for b in self.bigrams]
 
-    def pairs(self, numbers: np.ndarray) -> np.ndarray:
-        return numbers[:-1].astype(np.int64) * self.base + numbers[1:]
-
-    def find(self, numbers: np.ndarray) -> list[dict]:
+    def find(self, numbers: np.ndarray, words: pa.StringArray) -> list[dict]:
         """The best stretch for each licence in one text: its coefficient and its first and last word."""
-        known = numbers < self.base - 1
+        known = numbers < len(self.vocabulary)
         places = np.flatnonzero(known[:-1] & known[1:])
-        pairs = numbers[places].astype(np.int64) * self.base + numbers[places + 1]
+        pairs = numbers[places].astype(np.int64) << 32 | numbers[places + 1]
+        likely = []
+        for name, bigrams, least in zip(self.names, self.bigrams, self.least):
+            shared = np.isin(pairs, bigrams)
+            if np.count_nonzero(shared) >= least and len(np.unique(pairs[shared])) >= least:
+                likely.append((name, set(bigrams.tolist()), places[shared].tolist()))
+        if not likely:
+            return []
+        # Words that no template has differ from each other, too.
+        others = len(self.vocabulary) + words.dictionary_encode().indices.to_numpy()
+        text = bigrams_of(np.where(known, numbers, others)).tolist()
         best: dict[str, dict] = {}
-        for name, length, bigrams in zip(self.names, self.lengths, self.bigrams):
-            at = places[np.isin(pairs, bigrams)]
-            span, least = int(length) - 1, int(np.ceil(MIN_DICE * len(bigrams) * 0.999))
-            if len(at) < least:
-                continue
-            # Stretches start at a shared bigram and must hold enough of them.
-            dense = at[np.searchsorted(at, at + span) - np.arange(len(at)) >= least]
-            for start in dense.tolist():
-                stretch = np.unique(self.pairs(numbers[start : start + span + 1]))
-                dice = 2 * len(np.intersect1d(stretch, bigrams, assume_unique=True)) / (len(stretch) + len(bigrams))
-                if dice >= MIN_DICE and dice > best.get(name, {"dice": 0})["dice"]:
-                    best[name] = {"license": name, "dice": dice, "first_word": start, "last_word": min(start + span, len(numbers) - 1)}
+        for name, bigrams, starts in likely:
+            for dice, first, last in stretches(text, bigrams, starts):
+                if dice > best.get(name, {"dice": 0})["dice"]:
+                    best[name] = {"license": name, "dice": dice, "first_word": first, "last_word": last}
         return [best[name] for name in sorted(best)]
 
 
+def bigrams_of(numbers: np.ndarray) -> np.ndarray:
+    return numbers[:-1].astype(np.int64) << 32 | numbers[1:]
+
+
+def stretches(text: list[int], template: set[int], starts: list[int]) -> Iterator[tuple[float, int, int]]:
+    """Coefficient, first and last word of the stretches of a text's bigrams that reach the threshold.
+
+    Only stretches that start and end with a shared bigram are tried, as other ends lower the
+    coefficient.  Where the first bigram comes again, a later start gives the same set of bigrams.
+    """
+    size = len(template)
+    for start in starts:
+        seen, shared = set(), 0
+        for at in range(start, len(text)):
+            bigram = text[at]
+            if bigram in seen:
+                if bigram == text[start]:
+                    break
+                continue
+            seen.add(bigram)
+            if bigram in template:
+                shared += 1
+                dice = 2 * shared / (len(seen) + size)
+                if dice >= MIN_DICE:
+                    yield dice, start, at + 1
+            elif 2 * size / (2 * size + len(seen) - shared) < MIN_DICE:
+                break  # too many other bigrams, even if the whole template followed
+
+
 def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """``<id>, licenses`` for every row: an array of licence, Dice coefficient, first and last word.
 
@@ -90,8 +118,9 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                numbers, offsets = word_numbers(part.column("text"), known.vocabulary)
-                found = [known.find(numbers[a:b]) if b - a > 1 else [] for a, b in zip(offsets, offsets[1:])]
+                words, offsets = split_words(part.column("text"))
+                numbers = number_words(words, known.vocabulary)
+                found = [known.find(numbers[a:b], words[a:b]) if b - a > 1 else [] for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(found, arrow_schema.field("licenses").type)], ["doc", "licenses"])
 
     return texts.mapInArrow(scan, schema).withColumnRenamed("doc", id_column)

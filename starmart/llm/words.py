@@ -19,10 +19,15 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return pc.utf8_trim(words.flatten(), characters=PUNCTUATION), offsets - offsets[0]
 
 
+def number_words(words: pa.StringArray, vocabulary: pa.StringArray) -> np.ndarray:
+    """Each word's place in ``vocabulary``, and its length for other words."""
+    return pc.fill_null(pc.index_in(words, value_set=vocabulary), len(vocabulary)).to_numpy()
+
+
 def word_numbers(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's place in ``vocabulary``, its length for other words, and where each text starts."""
     words, offsets = split_words(texts)
-    return pc.fill_null(pc.index_in(words, value_set=vocabulary), len(vocabulary)).to_numpy(), offsets
+    return number_words(words, vocabulary), offsets
 
 
 def slices(batch: pa.RecordBatch, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:

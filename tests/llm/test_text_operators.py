@@ -104,6 +104,18 @@ def test_licenses_are_found_and_nothing_else(documents):
     assert got == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_shorter_and_longer_license_notices(documents):
+    # Made-up texts around real notice wording: cut short, with words put in, and torn apart by other words.
+    texts = [
+        "Licensed under the GNU General Public License, version 3", "foo under the MIT License bar",
+        "This work is hereby licensed under the GNU General Public License, version 3",
+        "Licensed under the one two three four five six Apache License, Version 2.0", "licensed under the " * 500 + "MIT License",
+    ]
+    got = {r["doc_id"]: {x["license"]: (round(x["dice"], 3), x["first_word"], x["last_word"]) for x in r["licenses"]} for r in licenses.find_licenses(documents(texts)).collect()}
+    assert got[0]["GPL-3.0"] == (0.842, 0, 8) and got[1] == {"MIT": (0.857, 1, 4)}
+    assert got[2]["GPL-3.0"] == (0.87, 0, 12) and got[3] == {} and got[4] == {"MIT": (1.0, 1497, 1501)}
+
+
 def test_url_rules(spark, sf_small):
     urls = [
         (1, "https://a.EXAMPLE.net/en/x?q=1", "example.net/en/", "allow"), (2, "http://example.net/de/", "net/", "block"),
