@@ -89,6 +89,17 @@ def test_benchmark_leaks_copies_and_rewordings(spark, documents):
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 6} and kept.columns == documents(texts).columns
 
 
+def test_benchmark_item_copied_into_a_third_of_the_documents(spark, documents):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    make = lambda n: " ".join(rng.choices(words, k=n))
+    items = [make(12)] + [make(40) for _ in range(100)]
+    texts = [make(60) + (" " + items[0] if i % 3 == 0 else "") + " " + make(60) for i in range(600)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(texts), benchmark).collect()}
+    assert found == {(i, 0) for i in range(0, 600, 3)}
+
+
 def test_benchmark_items_in_other_scripts(spark, documents):
     items = ["Какая река самая длинная в Европе? Самая длинная река Европы это Волга", "Ποιο είναι το ψηλότερο βουνό της Ελλάδας; Ο Όλυμπος", "___ --- !"]
     texts = ["Введение. " + items[0] + ". Конец", "Απάντηση: " + items[1], "Просто другой текст о погоде", "___ --- !"]
