@@ -9,11 +9,14 @@ earliest of them.
 A shard's suffixes are sorted by a difference-cover algorithm: triples at two of every three positions
 are sorted and named, the string of names is sorted in the same way, and the remaining suffixes are
 merged in.  Neighbours in the suffix array are then compared over ``LENGTH`` bytes.
+
+A passage that very many documents share gives one key more pieces than a shard should hold.  The
+strings of such a key meet by hash instead, one by one, so that they spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,7 @@ from starmart.llm.tables import read_table, stored
 LENGTH = 100
 # Bytes hashed together; a string holds LENGTH - GRAM + 1 of these windows.
 GRAM = 32
-# Bytes of text handled at once, and bytes of pieces in one shard.
+# Bytes of text handled at once, and bytes of pieces in one shard; a key may have an eighth of those.
 BYTES_AT_ONCE = 1_000_000
 SHARD_BYTES = 2_000_000
 
@@ -197,6 +200,24 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "doc", "mark", "start", "n", "piece"])
 
 
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # From pieces: every start in them, with a hash of the string that begins there.
+    for batch in batches:
+        if not len(batch):
+            continue
+        count = batch.column("n").to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(count)), count)
+        within = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+        grams = gram_hashes(np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8))
+        at, string = np.arange(len(row)) + row * (LENGTH - 1), np.zeros(len(row), np.uint64)
+        for offset in [*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM]:  # windows that cover the string
+            string = (string ^ grams[at + offset]) * np.uint64(0x9E3779B97F4A7C15)
+            string ^= string >> np.uint64(29)
+        start = batch.column("start").to_numpy()[row] + within
+        taken = [batch.column(c).take(pa.array(row)) for c in ("key", "doc", "mark")]
+        yield pa.RecordBatch.from_arrays([*taken, pa.array(start, pa.int32()), pa.array(string.view(np.int64))], ["key", "doc", "mark", "start", "string"])
+
+
 def repeated_bounds(runs: np.ndarray) -> list[int]:
     """Start and stop of every span that repeated strings cover, from rows ``start, n, is_first``.
 
@@ -245,17 +266,27 @@ def repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One shuffle by key serves both the count and the rows; a document has few pieces of one key.
     pieces = texts.mapInArrow(_piece_rows, f"key long, digest long, doc {doc_type}, mark long, start int, n int, copies byte").repartition(parts, "key")
-    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c")).where("c > 1").select("key")
-    candidates = stored(pieces.join(shared.hint("shuffle_hash"), "key", "left_semi").drop("copies"), "repeat-candidates")
-
-    place = F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "start", "n")
-    earliest = candidates.groupBy("key", "digest").agg(F.min(place).alias("p")).select("key", "p.doc", "p.mark", "p.start", "p.n")
-    runs = earliest.groupBy(F.col("doc").alias("_doc"), F.col("mark").alias("_mark")).agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
-    with_runs = texts.join(runs, texts["doc"].eqNullSafe(runs["_doc"]) & (texts["mark"] == runs["_mark"])).drop("_doc", "_mark")
-    cut = with_runs.mapInArrow(_cut_out, f"key long, doc {doc_type}, mark long, start int, n int, piece binary")
-    size = earliest.agg(F.sum(F.col("n") + LENGTH)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("key"), F.lit(max(parts, -(-size // SHARD_BYTES)))).alias("shard")
-    firsts = stored(cut.groupBy(shard).applyInPandas(_first_runs, f"doc {doc_type}, mark long, start int, n int"), "first-starts")
+    size = F.sum(F.col("n") + LENGTH)
+    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c"), (size > SHARD_BYTES // 8).alias("hot")).where("c > 1").select("key", "hot")
+    candidates = stored(pieces.join(shared.hint("shuffle_hash"), "key").drop("copies"), "repeat-candidates")
+
+    place = lambda *more: F.min(F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "start", *more)).alias("p")
+    earliest = candidates.groupBy("key", "digest", "hot").agg(place("n")).select("key", "hot", "p.doc", "p.mark", "p.start", "p.n")
+    sizes = dict(earliest.groupBy("hot").agg(size).collect())
+
+    def with_bytes(some: DataFrame, rows: Callable, schema: str) -> DataFrame:
+        runs = some.groupBy(F.col("doc").alias("_doc"), F.col("mark").alias("_mark")).agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
+        with_runs = texts.join(runs, texts["doc"].eqNullSafe(runs["_doc"]) & (texts["mark"] == runs["_mark"])).drop("_doc", "_mark")
+        return with_runs.mapInArrow(rows, f"key long, doc {doc_type}, mark long, start int, {schema}")
+
+    cut = with_bytes(earliest.where("not hot"), _cut_out, "n int, piece binary")
+    shard = F.pmod(F.xxhash64("key"), F.lit(max(parts, -(-sizes.get(False, 0) // SHARD_BYTES)))).alias("shard")
+    firsts = cut.groupBy(shard).applyInPandas(_first_runs, f"doc {doc_type}, mark long, start int, n int")
+    if True in sizes:
+        strings = with_bytes(earliest.where("hot"), lambda batches: _string_rows(_cut_out(batches)), "string long")
+        single = strings.groupBy("key", "string").agg(place()).select("p.doc", "p.mark", "p.start", F.lit(1).alias("n"))
+        firsts = firsts.unionByName(single)
+    firsts = stored(firsts, "first-starts")
 
     run = lambda kind: F.array(F.col("start"), F.col("n"), F.lit(kind)).alias("run")
     both = candidates.select("doc", "mark", run(0)).unionByName(firsts.select("doc", "mark", run(1)))

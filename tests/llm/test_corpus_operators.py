@@ -43,6 +43,24 @@ def test_repeated_passages_match_brute_force(documents):
     assert suffix_array.cut_repeats(documents(texts).where("false")).count() == 0
 
 
+def test_passage_in_many_documents_is_split_among_tasks(documents, monkeypatch):
+    rng = random.Random(14)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, sort_suffixes = make(150), suffix_array._first_runs
+
+    def bounded(shard):
+        if shard["piece"].map(len).sum() > 20_000:
+            raise ValueError("too much for one task")
+        return sort_suffixes(shard)
+
+    monkeypatch.setattr(suffix_array, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(suffix_array, "_first_runs", bounded)
+    texts = [make(80) + passage + make(80) for _ in range(300)] + [make(300)]
+    texts += [texts[5][40:] + make(20), texts[300][:200], None]
+    got = {r["doc_id"]: bytes(r["kept_bytes"]) for r in suffix_array.cut_repeats(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == _cut(texts)
+
+
 def _scores(texts, order=3):
     words = [(t or "").split() for t in texts]
     grams = lambda w: Counter(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
