@@ -7,6 +7,7 @@ stretches that remain.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,11 +67,14 @@ class Templates:
         # Words that no template has differ from each other, too.
         others = len(self.vocabulary) + words.dictionary_encode().indices.to_numpy()
         text = bigrams_of(np.where(known, numbers, others)).tolist()
+        found = [(-dice, first, last, name) for name, bigrams, starts in likely for dice, first, last in stretches(text, bigrams, starts)]
         best: dict[str, dict] = {}
-        for name, bigrams, starts in likely:
-            for dice, first, last in stretches(text, bigrams, starts):
-                if dice > best.get(name, {"dice": 0})["dice"]:
-                    best[name] = {"license": name, "dice": dice, "first_word": first, "last_word": last}
+        taken: dict[int, str] = {}  # the licence that each bigram's place belongs to
+        for dice, equals in itertools.groupby(sorted(found), key=lambda f: f[0]):
+            free = [f for f in equals if all(taken.get(at, f[3]) == f[3] for at in range(f[1], f[2]))]
+            for _, first, last, name in free:
+                best.setdefault(name, {"license": name, "dice": -dice, "first_word": first, "last_word": last})
+                taken.update(dict.fromkeys(range(first, last), name))
         return [best[name] for name in sorted(best)]
 
 
@@ -107,7 +111,8 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     """``<id>, licenses`` for every row: an array of licence, Dice coefficient, first and last word.
 
     Texts are compared in lower case without punctuation around words.  Each licence is listed once,
-    where it fits best, the first place among equals.  NULL and empty texts have no licences; repeated
+    where it fits best, the first place among equals.  Where notices of several licences overlap, such as
+    those of two versions, the closest counts; a notice equally close to several lists them all.  NULL and empty texts have no licences; repeated
     rows, and rows without an id, are scanned one by one.
     """
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))

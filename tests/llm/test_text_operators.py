@@ -116,6 +116,14 @@ def test_shorter_and_longer_license_notices(documents):
     assert got[2]["GPL-3.0"] == (0.87, 0, 12) and got[3] == {} and got[4] == {"MIT": (1.0, 1497, 1501)}
 
 
+def test_license_versions_are_told_apart(documents):
+    # Made-up texts around real notice wording.
+    notice = "This work is licensed under the GNU General Public License, version "
+    texts = [notice + "3", notice + "2", notice + "3. Some words between. " + notice + "2", notice, notice + "2 " + "Released under the MIT License"]
+    got = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in licenses.find_licenses(documents(texts)).collect()}
+    assert got == {0: ["GPL-3.0"], 1: ["GPL-2.0"], 2: ["GPL-2.0", "GPL-3.0"], 3: ["GPL-2.0", "GPL-3.0"], 4: ["GPL-2.0", "MIT"]}
+
+
 def test_url_rules(spark, sf_small):
     urls = [
         (1, "https://a.EXAMPLE.net/en/x?q=1", "example.net/en/", "allow"), (2, "http://example.net/de/", "net/", "block"),
