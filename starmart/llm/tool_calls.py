@@ -1,6 +1,6 @@
 """Tool calls of chat transcripts, linked to their results and written as canonical JSON.
 
-Calls and results meet by identifier.  A call may name an earlier call whose result it uses; calls are
+Calls and results meet by identifier within their conversation.  A call may name an earlier call whose result it uses; calls are
 put in an order in which such results always come first.  Arguments are checked against the tool's
 schema.  Everything is built-in functions; one row stays one row, so a transcript of any length fits.
 """
@@ -56,29 +56,39 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     """``conv_id, call_id, step, errors, json``, one row per call.
 
     ``calls`` has ``conv_id, call_id, name, arguments`` (JSON text) and ``after`` (a call id or NULL);
-    ``results`` has ``call_id, content``; ``schemas`` has ``name, parameter, type, required``.
+    ``results`` has ``conv_id, call_id, content``; ``schemas`` has ``name, parameter, type, required``.
 
+    Identifiers, and so ``after``, hold within a conversation; calls without a conversation form one.
     ``json`` holds arguments, id, name and result with sorted keys and no spaces.  Calls without an id
-    are left out, as nothing can refer to them.  Of calls, or results, that share an id the smallest
-    counts.  A missing result or unreadable arguments are NULL in the JSON and named in ``errors``, as
-    are unknown tools and circular order; ``after`` that names no call counts as none.
+    are left out, as nothing can refer to them, and equal calls count once.  Different calls that share
+    an id are all returned, with an error and the step that follows from their smallest ``after``.  Of
+    several results the smallest counts, with an error.  A missing result or unreadable arguments are
+    NULL in the JSON and named in ``errors``, as are unknown tools and circular order; ``after`` that
+    names no call counts as none.
     """
-    fields = F.struct("conv_id", "name", "arguments", "after")
-    calls = calls.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.min(fields).alias("c")).select("call_id", "c.*")
-    calls = stored(calls, "calls")
-    answers = results.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    key = lambda name: F.struct("conv_id", F.col(name).alias("call_id"))
+    calls = calls.where(F.col("call_id").isNotNull()).select("conv_id", "call_id", "name", "arguments", "after").distinct()
+    calls = stored(calls.withColumn("key", key("call_id")), "calls")
+    ids = calls.groupBy("key").agg(F.min("after").alias("after"), (F.count("*") > 1).alias("shared"))
+    ids = stored(ids.select("key", F.when(F.col("after").isNotNull(), F.struct("key.conv_id", F.col("after").alias("call_id"))).alias("after"), "shared"), "call-ids")
+    steps = order_calls(ids.select(F.col("key").alias("call_id"), "after")).withColumnRenamed("call_id", "key")
+    answers = results.where(F.col("call_id").isNotNull()).groupBy(key("call_id").alias("key")).agg(
+        F.min("content").alias("content"), (F.min("content") != F.max("content")).alias("several"), F.lit(True).alias("answered")
+    )
     tools = schemas.where(F.col("parameter").isNotNull()).groupBy("name").agg(
         F.collect_set(F.struct("parameter", "type", F.coalesce("required", F.lit(False)).alias("required"))).alias("parameters")
     )
     if tools.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
         tools = F.broadcast(tools)
-    linked = calls.join(order_calls(calls), "call_id").join(answers, "call_id", "left").join(tools, "name", "left")
+    linked = calls.join(steps, "key").join(ids.where("shared").select("key", "shared"), "key", "left").join(answers, "key", "left").join(tools, "name", "left")
     parsed = F.try_parse_json("arguments")
     linked = linked.withColumn("parsed", parsed).withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
     note = lambda wrong, text: F.when(wrong, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
     errors = F.concat(
         note(F.col("step").isNull(), "circular order"),
+        note(F.col("shared"), "id of several calls"),
         note(F.col("answered").isNull(), "no result"),
+        note(F.col("several"), "several results"),
         note(F.col("parameters").isNull(), "unknown tool"),
         note(F.col("given").isNull(), "unreadable arguments"),
         F.coalesce(argument_errors(F.col("given"), F.col("parameters")), F.array().cast("array<string>")),

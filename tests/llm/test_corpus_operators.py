@@ -144,20 +144,32 @@ def test_toxicity_on_texts_the_scorer_has_not_seen(spark):
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
-    # Made-up calls: a chain, a circle, an unknown tool, bad arguments, and a repeated identifier.
+    # Made-up calls: a chain, a circle, an unknown tool, bad arguments, and identifiers used again.
     calls = [
         (1, "a", "find", '{"n": 1, "q": "x"}', None), (1, "b", "find", '{"q": 5}', "a"), (1, "c", "find", '{"q":"z","y":{"b":1,"a":2}}', "b"),
         (2, "d", "find", "{", "e"), (2, "e", "none", "{}", "d"), (3, None, "find", "{}", None), (4, "a", "find", '{"q": "later"}', None), (5, "f", None, None, "gone"),
+        (4, "b", "find", '{"q": "own"}', "c"), (None, "a", "find", '{"q": "x"}', None), (None, "b", "find", '{"q": "x"}', "a"),
+        (6, "a", "find", '{"q": "one"}', None), (6, "a", "find", '{"q": "two"}', None), (6, "a", "find", '{"q": "two"}', None), (6, "b", "find", '{"q": "x"}', "a"),
     ]
     made = spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, after string")
-    results = spark.createDataFrame([("a", "ok"), ("b", None), ("c", "fine"), (None, "x")], "call_id string, content string")
+    answers = [(1, "a", "ok"), (1, "b", None), (1, "c", "fine"), (1, None, "x"), (4, "a", "other"), (None, "a", "none"), (6, "a", "six"), (6, "b", "y"), (6, "b", "z")]
+    results = spark.createDataFrame(answers, "conv_id long, call_id string, content string")
     schemas = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", False)], "name string, parameter string, type string, required boolean")
-    got = {r["call_id"]: r for r in tool_calls.link_tool_calls(made, results, schemas).collect()}
-    assert {k: r["step"] for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": 0}
-    assert got["a"]["errors"] == [] and got["a"]["json"] == '{"arguments":{"n":1,"q":"x"},"id":"a","name":"find","result":"ok"}'
-    assert got["b"]["errors"] == ["not string: q"] and got["c"]["errors"] == ["unknown: y"]
-    assert '"y":{"a":2,"b":1}' in got["c"]["json"]
-    assert "circular order" in got["d"]["errors"] and "unreadable arguments" in got["d"]["errors"] and "unknown tool" in got["e"]["errors"]
+    rows = tool_calls.link_tool_calls(made, results, schemas).collect()
+    got = {(r["conv_id"], r["call_id"]): r for r in rows}
+    assert {k: r["step"] for k, r in got.items()} == {
+        (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (2, "d"): None, (2, "e"): None, (4, "a"): 0, (4, "b"): 0, (5, "f"): 0, (None, "a"): 0, (None, "b"): 1, (6, "a"): 0, (6, "b"): 1,
+    }
+    first = got[1, "a"]
+    assert first["errors"] == [] and first["json"] == '{"arguments":{"n":1,"q":"x"},"id":"a","name":"find","result":"ok"}'
+    assert got[1, "b"]["errors"] == ["not string: q"] and got[1, "c"]["errors"] == ["unknown: y"]
+    assert '"y":{"a":2,"b":1}' in got[1, "c"]["json"]
+    assert "circular order" in got[2, "d"]["errors"] and "unreadable arguments" in got[2, "d"]["errors"] and "unknown tool" in got[2, "e"]["errors"]
+    assert '"later"' in got[4, "a"]["json"] and '"result":"other"' in got[4, "a"]["json"] and got[4, "b"]["errors"] == ["no result"]
+    assert '"result":"none"' in got[None, "a"]["json"]
+    shared = [r for r in rows if (r["conv_id"], r["call_id"]) == (6, "a")]
+    assert sorted(r["json"][19:22] for r in shared) == ["one", "two"] and all(r["errors"] == ["id of several calls"] for r in shared)
+    assert got[6, "b"]["errors"] == ["several results"] and len(rows) == 13
 
 
 def test_pipeline_on_small_tables(spark, sf_small):
