@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from starmart.llm.tables import read_table
 from starmart.llm.words import slices, split_words
 
-# The network is fitted on at most about this many labelled texts, chosen by hash of their id.
+# The network is fitted on at most this many different labelled texts, chosen by hash.
 TRAIN_DOCUMENTS = 4_000
 WINDOW, STRIDE = 24, 12
 STEMS = (3, 4, 5, 6)
@@ -226,13 +226,15 @@ def fit_level(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def score_toxicity(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id>, score`` for every row of ``documents``: the probability that it is toxic.
 
-    ``labelled`` has columns ``text`` and ``toxic`` (0 or 1); about ``TRAIN_DOCUMENTS`` of its rows train
-    the scorer, rows without a text or label do not.  NULL and empty texts get the score of a text
+    ``labelled`` has columns ``text`` and ``toxic`` (0 or 1); at most ``TRAIN_DOCUMENTS`` different rows
+    of it train the scorer, rows without a text or label do not.  NULL and empty texts get the score of a text
     without toxic words.  With labels of one kind only, or none, all scores are alike.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", "toxic")
-    share = min(1.0, TRAIN_DOCUMENTS / max(1, usable.count()))
-    rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= int(share * 1_000_003)).orderBy(F.xxhash64("text")).collect()
+    different = usable.select(F.xxhash64("text"), "toxic").distinct().count()
+    share = min(1.0, TRAIN_DOCUMENTS / max(1, different))
+    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= int(share * 1_000_003)).distinct()
+    rows = chosen.orderBy(F.xxhash64("text"), "toxic").limit(TRAIN_DOCUMENTS).collect()
     scorer = Scorer([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
 

@@ -143,6 +143,24 @@ def test_toxicity_on_texts_the_scorer_has_not_seen(spark):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score_toxicity(odd, table.where("toxic = 0")).collect())
 
 
+def test_toxicity_learns_from_each_labelled_text_once(spark, monkeypatch):
+    learnt = []
+
+    class Recorded(toxicity.Scorer):
+        def __init__(self, texts, toxic):
+            learnt.append(sorted(texts))
+            super().__init__(texts, toxic)
+
+    monkeypatch.setattr(toxicity, "Scorer", Recorded)
+    monkeypatch.setattr(toxicity, "TRAIN_DOCUMENTS", 120)
+    table = spark.createDataFrame([(i, f"text {max(0, i - 200)}", 0) for i in range(301)], "doc_id long, text string, toxic int")
+    toxicity.score_toxicity(table, table)
+    assert learnt.pop() == sorted(f"text {i}" for i in range(101))
+    monkeypatch.setattr(toxicity, "TRAIN_DOCUMENTS", 50)
+    toxicity.score_toxicity(table, table)
+    assert 25 <= len(learnt[0]) <= 50
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain, a circle, an unknown tool, bad arguments, and identifiers used again.
     calls = [
