@@ -37,7 +37,7 @@ from starmart.sources.readers import (
     typed_empty_table,
 )
 from starmart.schemas import schema
-from starmart.sources.published import publish, read_published
+from starmart.sources.published import current_path, publish, read_published
 from starmart.sources.sinks import overwrite_partitions, path_exists, write_clustered, write_overwrite, write_single_file
 
 
@@ -116,7 +116,8 @@ def read_raw(spark: SparkSession, sources: RawSources, staging_table: str) -> Da
     return df
 
 
-def _write_layout(df: DataFrame, path: str, key: str | None, num_files: int, balanced: bool = False) -> None:
+def write_layout(df: DataFrame, path: str, key: str | None, num_files: int, balanced: bool = False) -> None:
+    """Write a table as one file, or clustered by ``key`` into at most ``num_files``."""
     if num_files == 1:
         write_single_file(df, path)
     else:
@@ -166,7 +167,7 @@ def stage_sources_job(
     for name in names:
         _, _, key, n_files = STAGING_LAYOUT[name]
         path = f"{staging_dir.rstrip('/')}/{name}"
-        _write_layout(read_raw(spark, sources, name), path, key, _files(n_files, name, files), balanced)
+        write_layout(read_raw(spark, sources, name), path, key, _files(n_files, name, files), balanced)
         written[name] = path
         if profile:
             report, sample = profiling.profile_with_preview(read_parquet(spark, path), name)
@@ -204,17 +205,17 @@ def build_mart_job(
     files: dict[str, int] | None = None,
     balanced: bool = False,
 ) -> DataFrame:
-    """Build each mart table from its staging table and replace the stored one; report read-back counts.
+    """Build each mart table from its staging table and publish it; report read-back counts.
 
-    ``files`` and ``balanced`` are as in :func:`stage_sources_job`.
+    Each table replaces its earlier version in one step, and earlier versions stay.  ``files`` and ``balanced`` are as in :func:`stage_sources_job`.
     """
     written = {}
     for name in _check_names(tables):
         staging, builder, _, key, n_files = MART_LAYOUT[name]
         built = builder(read_parquet(spark, f"{staging_dir.rstrip('/')}/{staging}"))
         path = f"{mart_dir.rstrip('/')}/{name}"
-        _write_layout(built, path, key, _files(n_files, name, files), balanced)
-        written[name] = path
+        publish(spark, path, lambda folder: write_layout(built, folder, key, _files(n_files, name, files), balanced))
+        written[name] = current_path(spark, path)
     return _counts_report(spark, written)
 
 
@@ -271,7 +272,7 @@ def refresh_mart_job(
             stored = publish(
                 spark,
                 f"{mart_dir}/{name}",
-                lambda folder: _write_layout(built, folder, key, _files(n_files, name, files), balanced),
+                lambda folder: write_layout(built, folder, key, _files(n_files, name, files), balanced),
                 lambda written: quality.enforce(quality.contract_report(written, name, contract)),
             )
             rows.append((name, staged_counts[staging], stored.count(), "published", None))
@@ -483,7 +484,7 @@ def stage_arrivals_job(spark: SparkSession, arrivals_prefix: str, staging_path:
     """Discover batches under a prefix, stage them into one table, profile it, and read it back."""
     staged = staged_arrivals(spark, list_arrival_batches(spark, arrivals_prefix))
     _, _, key, n_files = STAGING_LAYOUT["arrivals_staging"]
-    _write_layout(staged, staging_path, key, n_files)
+    write_layout(staged, staging_path, key, n_files)
     stored = read_parquet(spark, staging_path)
     if profile_path:
         report, sample = profiling.profile_with_preview(stored, "arrivals_staging")
@@ -614,11 +615,15 @@ def _audit_contracts() -> list[tuple[str, str, str]]:
     ]
 
 
+# Each mart table with its reference SQL and its declared columns.
+AUDIT_CONTRACTS = _audit_contracts()
+
+
 def _audit_sql() -> str:
     from starmart.plans import audits
 
     parts = []
-    for name, sql, cols in _audit_contracts():
+    for name, sql, cols in AUDIT_CONTRACTS:
         columns = [tuple(item.split()) for item in cols.split(", ")]
         parts.append(f"SELECT * FROM ({audits._contract_sql(name, sql, columns)})")
     return "\nUNION ALL\n".join(parts)
@@ -651,7 +656,7 @@ def build_table(spark: SparkSession, source_dir: str, mart_table: str, out_dir:
     else:
         source = dims.read_source(spark, source_dir, MART_SOURCES[mart_table])
     path = f"{(out_dir or _run_dir(spark, 'build'))}/{mart_table}"
-    _write_layout(builder(source), path, key, n_files)
+    write_layout(builder(source), path, key, n_files)
     return read_parquet(spark, path)
 
 
@@ -709,7 +714,7 @@ def _refresh_sql() -> str:
         "dim_visa": "(SELECT count(*) FROM visa_codes)",
     }
     parts = []
-    for name, sql, cols in _audit_contracts():
+    for name, sql, cols in AUDIT_CONTRACTS:
         columns = [tuple(item.split()) for item in cols.split(", ")]
         findings = audits._contract_sql(name, sql, columns)
         parts.append(

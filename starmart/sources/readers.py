@@ -67,6 +67,16 @@ def read_code_list(spark: SparkSession, path: str, header: bool = False) -> Data
     return lines.select("value")
 
 
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Text written by ``sinks.write_csv_exact``, with the given types; unreadable values raise an error.
+
+    Values may hold line breaks, so each file is read by one task.
+    """
+    # Spark tells NULL from empty text only by a marker of its own for an empty field.
+    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=True, mode="FAILFAST", nullValue="\x00null", emptyValue="")
+    return reader.options(timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+
+
 def typed_empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A zero-row table with a declared schema (used when no batch exists)."""
     return spark.createDataFrame([], schema)

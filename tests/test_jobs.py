@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import jobs
+from starmart.sources.published import current_path, published_versions, read_published
 from starmart.sources.readers import read_parquet
 
 
@@ -62,14 +63,23 @@ def test_build_mart_file_layout(spark, sf_small, tmp_dir):
     jobs.stage_sources_job(spark, sources, f"{tmp_dir}/staging", profile=False)
     report = {r["table_name"]: r for r in jobs.build_mart_job(spark, f"{tmp_dir}/staging", f"{tmp_dir}/mart").collect()}
     assert report["fact_arrivals"]["n_columns"] == 24
-    fact_files = [f for f in os.listdir(f"{tmp_dir}/mart/fact_arrivals") if f.endswith(".parquet")]
+    fact_files = [f for f in os.listdir(current_path(spark, f"{tmp_dir}/mart/fact_arrivals")) if f.endswith(".parquet")]
     assert 1 <= len(fact_files) <= 20
-    assert len([f for f in os.listdir(f"{tmp_dir}/mart/dim_visa") if f.endswith(".parquet")]) == 1
+    assert len([f for f in os.listdir(current_path(spark, f"{tmp_dir}/mart/dim_visa")) if f.endswith(".parquet")]) == 1
     audit = jobs.audit_mart_job(spark, f"{tmp_dir}/mart")
     types = audit.where("check_name = 'column_types'").collect()
     assert all(r["passed"] for r in types)
 
 
+def test_building_over_a_published_mart_keeps_its_versions(spark, sf_small, tmp_dir):
+    jobs.refresh_mart_job(spark, jobs.RawSources.parquet_folder(sf_small), tmp_dir, tables=["dim_visa"])
+    table = f"{tmp_dir}/mart/dim_visa"
+    first = current_path(spark, table)
+    jobs.build_mart_job(spark, f"{tmp_dir}/staging", f"{tmp_dir}/mart", tables=["dim_visa"])
+    assert len(published_versions(spark, table)) == 2 and current_path(spark, table) != first
+    assert read_parquet(spark, first).count() == read_published(spark, table).count() == 3
+
+
 def test_balanced_layout_spreads_a_hot_key(spark, tmp_dir):
     # Made-up rows: one key holds most of them.
     df = spark.range(20000).select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"), "id")
