@@ -55,6 +55,19 @@ def left_lookup(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str,
     return fact.join(small, fact_key == small[dim_key], "left").drop(small[dim_key])
 
 
+def label_as_of(rows: DataFrame, key: str, day: str, versions: DataFrame, label: str) -> DataFrame:
+    """Add to each row the ``label`` that its key had on its own day.
+
+    ``versions`` has columns ``key, label, valid_from``; a version holds until the key's next one, and one
+    without a label withdraws the key.  Keys are compared exactly.  Every row stays exactly once, with a
+    NULL label when its key had none that day, and a later version changes no label of an earlier day.  A
+    key's versions travel as one value, so the join is an ordinary lookup by key.
+    """
+    dated = versions.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("valid_from", "label")).alias("_versions"))
+    known = F.filter("_versions", lambda v: v["valid_from"] <= F.col(day))
+    return left_lookup(rows, F.col(key), dated, "_key").withColumn(label, F.array_max(known)["label"]).drop("_versions")
+
+
 def join_hot_keys(rows: DataFrame, key: str, values: DataFrame, values_key: str, how: str = "inner", hot_size: int = HOT_GROUP_SIZE) -> DataFrame:
     """Join ``values`` (one row per key) onto ``rows`` when a few keys may hold most of the rows.
 
