@@ -106,15 +106,15 @@ def value_counts(df: DataFrame) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_values(counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most frequent values per column: count descending, then value ascending, NULL last.
+def top_values(counts: DataFrame, k: int = TOP_K, *groups: str) -> DataFrame:
+    """The ``k`` most frequent values per column (and ``groups``): count descending, then value ascending, NULL last.
 
     ``row_number`` with a limit lets Spark keep only ``k`` rows per column in each task before the
     shuffle, so a column with many distinct values never gathers them in one place.
     """
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
+    order = Window.partitionBy(*groups, "column_name").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
     ranked = counts.withColumn("value_rank", F.row_number().over(order))
-    return ranked.where(F.col("value_rank") <= k).select("column_name", "value", "n", "value_rank")
+    return ranked.where(F.col("value_rank") <= k).select(*groups, "column_name", "value", "n", "value_rank")
 
 
 def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by: list[str] | None = None) -> DataFrame:
