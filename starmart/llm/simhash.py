@@ -152,10 +152,18 @@ def near_duplicate_groups(
 def keep_one_per_group(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``documents`` whose id is the smallest of its group, and rows without an id."""
-    groups = near_duplicate_groups(documents, id_column, text_column, shingle_words, max_distance)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_dropped_id")).distinct()
-    return documents.join(dropped, documents[id_column] == dropped["_dropped_id"], "left_anti")
+    """One row of ``documents`` for each group: the one with the smallest id, any other column unchanged.
+
+    Rows are told apart by id and text, so a text stays when only its id is that of a copy, and of equal
+    rows one stays.  A row without an id stays only if no row of its group has one.
+    """
+    row = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    keyed = documents.withColumn("_row", row)
+    groups = stored(near_duplicate_groups(keyed, "_row", text_column, shingle_words, max_distance), "groups-of-rows")
+    others = groups.where(F.col("_row") != F.col("component_id")).select("_row").distinct()
+    repeated = groups.where(F.col("_row") == F.col("component_id")).groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row")
+    alone = keyed.join(others.unionByName(repeated), "_row", "left_anti")
+    return alone.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,6 +85,16 @@ def test_simhash_groups_match_all_pairs(documents):
     assert kept == {root(i) for i in range(len(texts))}
 
 
+def test_no_text_is_lost_with_the_id_of_a_copy(spark):
+    # Made-up rows that share ids, or have none.
+    x, y, z = ("one two three four", "five six seven eight nine", "ten eleven twelve")
+    rows = [(3, x), (5, x), (5, y), (7, z), (7, z), (None, x), (None, "only here"), (None, "only here")]
+    table = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, id int")
+    kept = simhash.keep_one_per_group(table)
+    assert kept.columns == ["doc_id", "text", "id"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, x, 1), (5, y, 1), (7, z, 1), (None, "only here", 1)], key=str)
+
+
 def test_byte_pairs_match_the_reference_tokenizer_and_decode(spark, documents):
     ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
     known = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.vocabulary(ranks).ranks, special_tokens={})
