@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.tables import read_table
+from starmart.llm.tables import read_table, stored
 from starmart.llm.words import slices, split_words
 
 # The network is fitted on at most this many different labelled texts, chosen by hash.
 TRAIN_DOCUMENTS = 4_000
+# They come from this many labelled ids at most, so that only these texts are read; some are copies.
+LABELLED_IDS = 8_000
 WINDOW, STRIDE = 24, 12
 STEMS = (3, 4, 5, 6)
 INPUTS = 1 + len(STEMS)
@@ -254,5 +256,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     known = labels.where(~held_out & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
-    scores = score_toxicity(documents, documents.select("doc_id", "text").join(known, "doc_id"))
+    asked = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_IDS))
+    scores = score_toxicity(documents, stored(documents.select("doc_id", "text").join(asked, "doc_id"), "labelled-texts"))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
