@@ -264,11 +264,13 @@ def repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = texts.where(F.octet_length("text") >= LENGTH).select("doc", F.xxhash64("text").alias("mark"), "text")
     doc_type = texts.schema["doc"].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # One shuffle by key serves both the count and the rows; a document has few pieces of one key.
+    # One shuffle by key serves both the count and the rows, as both read every column of it; a document has
+    # few pieces of one key.
     pieces = texts.mapInArrow(_piece_rows, f"key long, digest long, doc {doc_type}, mark long, start int, n int, copies byte").repartition(parts, "key")
     size = F.sum(F.col("n") + LENGTH)
-    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c"), (size > SHARD_BYTES // 8).alias("hot")).where("c > 1").select("key", "hot")
-    candidates = stored(pieces.join(shared.hint("shuffle_hash"), "key").drop("copies"), "repeat-candidates")
+    whole = F.max(F.hash("digest", "doc", "mark", "start")).isNotNull()
+    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c"), (size > SHARD_BYTES // 8).alias("hot"), whole.alias("whole")).where("c > 1 AND whole").select("key", "hot")
+    candidates = stored(pieces.join(shared.hint("shuffle_hash"), "key"), "repeat-candidates").drop("copies")
 
     place = lambda *more: F.min(F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "start", *more)).alias("p")
     earliest = candidates.groupBy("key", "digest", "hot").agg(place("n")).select("key", "hot", "p.doc", "p.mark", "p.start", "p.n")
