@@ -25,8 +25,8 @@ UNSEEN = 0.5
 # Even 10^13 different n-grams share a hash of this size with another less than once in 5,000 times.
 HASH_BITS = 56
 # Bytes of text in one block, and n-grams in one shard of the count table.
-BLOCK_BYTES = 8_000_000
-SHARD_KEYS = 1_500_000
+BLOCK_BYTES = 5_000_000
+SHARD_KEYS = 1_000_000
 
 
 def ngram_hashes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
