@@ -63,6 +63,12 @@ def test_sample_is_reproducible_and_bounded(spark, fact):
     assert a.exceptAll(fact).count() == 0
 
 
+def test_equal_rows_are_drawn_one_by_one(spark):
+    equal = spark.range(20_000).selectExpr("2016 AS year", "1 AS month", "'same' AS port")
+    sizes = {approx.sample_by_month(equal, seed=seed).count() for seed in (1, 1, 2)}
+    assert len(sizes) == 2 and all(abs(n - 200) <= 4 * math.sqrt(0.01 * 0.99 * 20_000) + 1 for n in sizes)
+
+
 def test_stay_median_within_rank_error(spark, fact):
     est = {r["port"]: r for r in approx.approx_stay_median(fact).collect()}
     stays = fact.select("port", reports.stay_days().alias("s")).where("s IS NOT NULL")
