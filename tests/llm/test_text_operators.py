@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import tiktoken
 import xxhash
 
@@ -131,7 +132,51 @@ def test_license_versions_are_told_apart(documents):
     notice = "This work is licensed under the GNU General Public License, version "
     texts = [notice + "3", notice + "2", notice + "3. Some words between. " + notice + "2", notice, notice + "2 " + "Released under the MIT License"]
     got = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in licenses.find_licenses(documents(texts)).collect()}
-    assert got == {0: ["GPL-3.0"], 1: ["GPL-2.0"], 2: ["GPL-2.0", "GPL-3.0"], 3: ["GPL-2.0", "GPL-3.0"], 4: ["GPL-2.0", "MIT"]}
+    assert got == {0: ["GPL-3.0"], 1: ["GPL-2.0"], 2: ["GPL-2.0", "GPL-3.0"], 3: ["GPL"], 4: ["GPL-2.0", "MIT"]}
+
+
+def test_related_licenses_are_not_taken_for_each_other(documents):
+    # Made-up texts around real notice wording; the last four name licences or versions without a template.
+    work = "Some text. This work is licensed under "
+    wanted = {
+        work + "the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        work + "the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        work + "a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        work + "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": ["CC-BY-NC-ND-4.0"],
+        work + "a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        work + "a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under CC BY-NC-SA 4.0 and more": ["CC-BY-NC-SA-4.0"],
+        f"Copyright 2020 A. Nobody\n{licenses.BSD}\n{licenses.AS_IS}": ["BSD-2-Clause"],
+        f"{licenses.BSD}\n{licenses.NO_ENDORSEMENT}\n{licenses.AS_IS}": ["BSD-3-Clause"],
+        f"MIT License. Copyright 2020 A. Nobody\n{licenses.MIT}": ["MIT"],
+        "Licensed under the Apache License, Version 3.7": [],
+        "Licensed under CC BY 1.0": [],
+        work + "the GNU Free Documentation License, version 3": [],
+        work + "a Creative Commons Attribution-NonCommercial-Sampling 4.0 International License.": [],
+    }
+    rows = licenses.find_licenses(documents(list(wanted))).orderBy("doc_id").collect()
+    assert {text: [x["license"] for x in r["licenses"]] for text, r in zip(wanted, rows)} == wanted
+
+
+def test_license_coefficient_equals_that_of_the_best_of_all_stretches():
+    template = "licensed under the apache license version 2.0"
+    known, rng = licenses.Templates((("A", template),)), random.Random(4)
+    pairs = lambda words: set(zip(words, words[1:]))
+    naming = lambda words: {w for w in words if w in ("apache", "2.0", "1.1")}
+    found = 0
+    for _ in range(300):
+        words = template.split()
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(len(words))] = rng.choice(["the", "under", "foo", "1.1", "2.0", "version"])
+            words.insert(rng.randrange(len(words)), rng.choice(["licensed", "under", "the", "bar"]))
+        every = [words[a:b] for a in range(len(words)) for b in range(a + 2, len(words) + 1)]
+        named = [pairs(s) for s in every if naming(s) == {"apache", "2.0"}]
+        best = max((2 * len(s & pairs(template.split())) / (len(s) + 6) for s in named), default=0)
+        got = [x["dice"] for x in next(known.scan(pa.array([" ".join(words)])))]
+        assert got == ([best] if best >= licenses.MIN_DICE else []), words
+        found += len(got)
+    assert 30 < found < 270
 
 
 def test_url_rules(spark, sf_small):
