@@ -24,12 +24,6 @@ def number_words(words: pa.StringArray, vocabulary: pa.StringArray) -> np.ndarra
     return pc.fill_null(pc.index_in(words, value_set=vocabulary), len(vocabulary)).to_numpy()
 
 
-def word_numbers(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in ``vocabulary``, its length for other words, and where each text starts."""
-    words, offsets = split_words(texts)
-    return number_words(words, vocabulary), offsets
-
-
 def slices(batch: pa.RecordBatch, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes in its ``text`` column each, and at least one row."""
     until, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()), 0

@@ -125,6 +125,35 @@ def test_benchmark_items_in_other_scripts(spark, documents):
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(texts), benchmark).collect()} == {(0, 0), (1, 1)}
 
 
+def test_benchmark_items_in_scripts_without_spaces(spark, documents):
+    # Made-up exam questions with their answers, and other text of the same script around them.
+    items = ["中国最长的河流是哪一条？中国最长的河流是长江。", "日本で一番高い山は何ですか。日本で一番高い山は富士山です。", "แม่น้ำที่ยาวที่สุดในประเทศไทยคือแม่น้ำอะไร คำตอบคือแม่น้ำชี"]
+    around = ["今天的天气非常好，我们决定去公园散步，然后在附近的小店里喝茶聊天。", "昨日は友達と一緒に映画を見てから、駅の近くで晩ご飯を食べました。", "เมื่อวานนี้เราไปตลาดเพื่อซื้อผักและผลไม้สำหรับทำอาหารเย็น"]
+    texts = [a * 4 + item + a * 3 for a, item in zip(around, items)] + [a * 5 for a in around] + ["Intro. " + items[0], None]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(texts), benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (6, 0)}
+
+
+def test_recall_of_reworded_benchmark_items(spark, documents):
+    rng = random.Random(14)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(4000)]
+    make = lambda n: rng.choices(words, k=n)
+    items = [make(40) for _ in range(60)]
+    texts = []
+    for i, item in enumerate(items):  # a tenth, a fifth or three tenths of the words replaced, the answer kept
+        changed = list(item)
+        for at in rng.sample(range(32), 4 * (1 + i % 3)):
+            changed[at] = rng.choice(words)
+        texts.append(" ".join(make(90) + changed + make(70)))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    clean = [" ".join(make(200)) for _ in range(60)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(texts + clean), benchmark).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 0.95 * len(items)
+    empty = documents(texts).where("false")
+    assert decontamination.find_leaks(empty, benchmark).count() == 0 == decontamination.find_leaks(documents(clean), benchmark.where("false")).count()
+
+
 def test_toxicity_on_texts_the_scorer_has_not_seen(spark):
     # Made-up stems stand for insults; endings vary, so that new forms appear among the held-out texts.
     rng = random.Random(9)
