@@ -37,6 +37,15 @@ def order_calls(calls: DataFrame) -> DataFrame:
     return state.select("call_id", F.when(F.col("after").isNull(), F.col("step")).alias("step"))
 
 
+def order_unnamed_calls(calls: DataFrame, steps: DataFrame) -> DataFrame:
+    """``calls``, which have no id, with a ``step``: nothing waits for them, so it follows from the call they need."""
+    free, waiting = calls.where(F.col("after").isNull()), calls.where(F.col("after").isNotNull())
+    needed = steps.select(F.col("key").alias("needed"), (F.col("step") + 1).alias("step"), F.lit(True).alias("known"))
+    waiting = waiting.withColumn("needed", F.struct("conv_id", F.col("after").alias("call_id"))).join(needed, "needed", "left")
+    step = F.when(F.col("known"), F.col("step")).otherwise(0)
+    return free.withColumn("step", F.lit(0).cast("long")).unionByName(waiting.withColumn("step", step).select(*calls.columns, "step"))
+
+
 def argument_errors(arguments: Column, parameters: Column) -> Column:
     """Messages for arguments (a map of values) that are missing, unknown or of the wrong type."""
     given = lambda p: F.map_contains_key(arguments, p["parameter"])
@@ -60,15 +69,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     Identifiers, and so ``after``, hold within a conversation; calls without a conversation form one.
     ``json`` holds arguments, id, name and result with sorted keys and no spaces.  Calls without an id
-    are left out, as nothing can refer to them, and equal calls count once.  Different calls that share
+    can have no result and are returned with an error.  Equal calls count once.  Different calls that share
     an id are all returned, with an error and the step that follows from their smallest ``after``.  Of
     several results the smallest counts, with an error.  A missing result or unreadable arguments are
     NULL in the JSON and named in ``errors``, as are unknown tools and circular order; ``after`` that
-    names no call counts as none.
+    names no call counts as none.  Without calls the result is empty; without schemas all tools are unknown.
     """
     key = lambda name: F.struct("conv_id", F.col(name).alias("call_id"))
-    calls = calls.where(F.col("call_id").isNotNull()).select("conv_id", "call_id", "name", "arguments", "after").distinct()
-    calls = stored(calls.withColumn("key", key("call_id")), "calls")
+    every = stored(calls.select("conv_id", "call_id", "name", "arguments", "after").distinct().withColumn("key", key("call_id")), "calls")
+    calls, unnamed = every.where(F.col("call_id").isNotNull()), every.where(F.col("call_id").isNull())
     ids = calls.groupBy("key").agg(F.min("after").alias("after"), (F.count("*") > 1).alias("shared"))
     ids = stored(ids.select("key", F.when(F.col("after").isNotNull(), F.struct("key.conv_id", F.col("after").alias("call_id"))).alias("after"), "shared"), "call-ids")
     steps = order_calls(ids.select(F.col("key").alias("call_id"), "after")).withColumnRenamed("call_id", "key")
@@ -80,12 +89,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     )
     if tools.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
         tools = F.broadcast(tools)
-    linked = calls.join(steps, "key").join(ids.where("shared").select("key", "shared"), "key", "left").join(answers, "key", "left").join(tools, "name", "left")
+    linked = calls.join(steps, "key").join(ids.where("shared").select("key", "shared"), "key", "left").join(answers, "key", "left")
+    linked = linked.unionByName(order_unnamed_calls(unnamed, steps), allowMissingColumns=True).join(tools, "name", "left")
     parsed = F.try_parse_json("arguments")
     linked = linked.withColumn("parsed", parsed).withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
     note = lambda wrong, text: F.when(wrong, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
     errors = F.concat(
         note(F.col("step").isNull(), "circular order"),
+        note(F.col("call_id").isNull(), "no id"),
         note(F.col("shared"), "id of several calls"),
         note(F.col("answered").isNull(), "no result"),
         note(F.col("several"), "several results"),

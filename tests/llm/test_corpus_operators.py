@@ -1,5 +1,6 @@
 """Operators that compare texts with each other, against plain versions or held-out accuracy."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -197,13 +198,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (2, "d", "find", "{", "e"), (2, "e", "none", "{}", "d"), (3, None, "find", "{}", None), (4, "a", "find", '{"q": "later"}', None), (5, "f", None, None, "gone"),
         (4, "b", "find", '{"q": "own"}', "c"), (None, "a", "find", '{"q": "x"}', None), (None, "b", "find", '{"q": "x"}', "a"),
         (6, "a", "find", '{"q": "one"}', None), (6, "a", "find", '{"q": "two"}', None), (6, "a", "find", '{"q": "two"}', None), (6, "b", "find", '{"q": "x"}', "a"),
+        (1, None, "find", '{"q": "last"}', "b"), (2, None, "find", '{"q": "stuck"}', "d"), (3, None, "find", '{"q": "lost"}', "gone"),
     ]
     made = spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, after string")
     answers = [(1, "a", "ok"), (1, "b", None), (1, "c", "fine"), (1, None, "x"), (4, "a", "other"), (None, "a", "none"), (6, "a", "six"), (6, "b", "y"), (6, "b", "z")]
     results = spark.createDataFrame(answers, "conv_id long, call_id string, content string")
     schemas = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", False)], "name string, parameter string, type string, required boolean")
     rows = tool_calls.link_tool_calls(made, results, schemas).collect()
-    got = {(r["conv_id"], r["call_id"]): r for r in rows}
+    got = {(r["conv_id"], r["call_id"]): r for r in rows if r["call_id"]}
+    unnamed = {(r["conv_id"], json.loads(r["json"])["arguments"].get("q")): (r["step"], r["errors"]) for r in rows if not r["call_id"]}
+    assert unnamed == {
+        (1, "last"): (2, ["no id", "no result"]), (2, "stuck"): (None, ["circular order", "no id", "no result"]),
+        (3, "lost"): (0, ["no id", "no result"]), (3, None): (0, ["no id", "no result", "missing: q"]),
+    }
     assert {k: r["step"] for k, r in got.items()} == {
         (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (2, "d"): None, (2, "e"): None, (4, "a"): 0, (4, "b"): 0, (5, "f"): 0, (None, "a"): 0, (None, "b"): 1, (6, "a"): 0, (6, "b"): 1,
     }
@@ -216,7 +223,9 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert '"result":"none"' in got[None, "a"]["json"]
     shared = [r for r in rows if (r["conv_id"], r["call_id"]) == (6, "a")]
     assert sorted(r["json"][19:22] for r in shared) == ["one", "two"] and all(r["errors"] == ["id of several calls"] for r in shared)
-    assert got[6, "b"]["errors"] == ["several results"] and len(rows) == 13
+    assert got[6, "b"]["errors"] == ["several results"] and len(rows) == 17
+    assert tool_calls.link_tool_calls(made.where("false"), results, schemas).count() == 0
+    assert all("unknown tool" in r["errors"] for r in tool_calls.link_tool_calls(made, results, schemas.where("false")).collect())
 
 
 def test_pipeline_on_small_tables(spark, sf_small):
