@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,9 @@ from starmart.sources.readers import (
     typed_empty_table,
 )
 from starmart.schemas import schema
+from starmart.session import new_run_dir
 from starmart.sources.published import current_path, publish, read_published
-from starmart.sources.sinks import overwrite_partitions, path_exists, write_clustered, write_overwrite, write_single_file
+from starmart.sources.sinks import mark_name, marked_names, overwrite_partitions, path_exists, write_clustered, write_overwrite, write_single_file
 
 
 @dataclass(frozen=True)
@@ -355,7 +357,7 @@ BACKFILL_SCHEMA = "date_file_added string, n_rows bigint, status string"
 
 
 def _recorded_units(spark: SparkSession, progress_path: str) -> set[str]:
-    """Units of work (days or batch names) a progress table records as finished; a small, bounded set."""
+    """Names of the batches that a progress table records as finished; a small, bounded set."""
     if not path_exists(spark, progress_path):
         return set()
     return {r[0] for r in read_parquet(spark, progress_path).select("unit").distinct().collect()}
@@ -372,29 +374,41 @@ def backfill_fact_days_job(
     last: _dt.date,
     table_path: str,
     progress_path: str,
-    days_per_job: int = 31,
-    max_jobs: int | None = None,
+    days_at_once: int = 8,
+    max_days: int | None = None,
 ) -> DataFrame:
-    """Rebuild every filing day in [first, last], resuming after the last finished day.
+    """Rebuild every filing day in [first, last], resuming after a stop with the first unfinished day.
 
-    Days are rebuilt in runs of ``days_per_job``: each run replaces exactly its days' partitions
-    (dynamic partition overwrite, so each day partition is replaced on its own) and then records
-    those days as finished.  A run stopped before it records its days is redone in full on
-    restart, which is safe because the overwrite is idempotent.  ``max_jobs`` stops after that
-    many runs (as an interrupted job would).  Returns one row per day in the range.
+    The rows of all unfinished days are prepared in one pass over the raw batches and kept in the shared
+    folder.  Each day's partition is then overwritten on its own and the day recorded as finished, so a
+    restart repeats only days that were not complete.  ``days_at_once`` small jobs run side by side;
+    ``max_days`` leaves the days after that many for a later call.  Returns one row per day in the range.
     """
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    done = _recorded_units(spark, progress_path)
-    todo = [d for d in days if d.isoformat() not in done]
-    opened = read_arrival_batches(spark, batch_paths) if todo else []
-    jobs = 0
-    for start in range(0, len(todo), days_per_job):
-        if max_jobs is not None and jobs >= max_jobs:
-            break
-        chunk = todo[start : start + days_per_job]
-        _replace_days(spark, fact_rows_filed_on(spark, batch_paths, chunk, opened), chunk, table_path)
-        _record_units(spark, progress_path, [d.isoformat() for d in chunk])
-        jobs += 1
+    done = marked_names(spark, progress_path)
+    todo = [d for d in days if d.isoformat() not in done][:max_days]
+    if todo:
+        prepared = f"{new_run_dir(spark, 'backfill-days')}/rows"
+        fill_day_partitioned_fact(fact_rows_filed_on(spark, batch_paths, todo), prepared)
+        filled = marked_names(spark, prepared)
+        columns = StructType([f for f in FACT_SCHEMA if f.name != DAY_PARTITION])
+
+        def rebuild(day: str) -> None:
+            partition = f"{DAY_PARTITION}={day}"
+            if partition in filled:
+                rows = read_parquet(spark, f"{prepared}/{partition}", schema=columns).withColumn(DAY_PARTITION, F.lit(day))
+                overwrite_partitions(rows, table_path, [DAY_PARTITION], gather=False)
+            elif path_exists(spark, f"{table_path.rstrip('/')}/{partition}"):
+                write_overwrite(typed_empty_table(spark, columns), f"{table_path.rstrip('/')}/{partition}")
+            mark_name(spark, progress_path, day)
+
+        with ThreadPoolExecutor(days_at_once) as pool:
+            started = [pool.submit(rebuild, day.isoformat()) for day in todo]
+            try:
+                for day in started:
+                    day.result()
+            finally:
+                pool.shutdown(cancel_futures=True)
     return backfill_report(spark, table_path, progress_path, first, last)
 
 
@@ -413,11 +427,8 @@ def backfill_report(spark: SparkSession, table_path: str, progress_path: str, fi
         )
     else:
         counts = spark.createDataFrame([], "date_file_added string, n_rows bigint")
-    done = (
-        read_parquet(spark, progress_path).select(F.col("unit").alias(DAY_PARTITION)).distinct().withColumn("_done", F.lit(True))
-        if path_exists(spark, progress_path)
-        else spark.createDataFrame([], "date_file_added string, _done boolean")
-    )
+    finished = sorted(marked_names(spark, progress_path))
+    done = spark.createDataFrame([(day, True) for day in finished], "date_file_added string, _done boolean")
     out = calendar.join(counts, DAY_PARTITION, "left").join(done, DAY_PARTITION, "left")
     status = F.when(F.col("_done"), F.lit("done")).otherwise(F.lit("pending"))
     return out.select(DAY_PARTITION, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), status.alias("status"))

@@ -70,8 +70,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
+def file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the session's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def mark_name(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty file called ``name``, the record of a finished piece of work; one that exists stays."""
+    fs, marker = file_system(spark, f"{folder.rstrip('/')}/{name}")
+    fs.createNewFile(marker)
+
+
+def marked_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files and folders right below ``folder``; none if it does not exist."""
+    fs, hpath = file_system(spark, folder)
+    return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()

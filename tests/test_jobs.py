@@ -197,6 +197,35 @@ def test_rebuilding_a_day_that_lost_all_its_rows_empties_it(spark, sf_small, tmp
         assert after.count() == others
 
 
+def test_backfill_stopped_in_the_middle_resumes_at_the_first_unfinished_day(spark, sf_small, tmp_dir, monkeypatch):
+    import datetime as dt
+
+    from starmart.plans.arrivals import build_fact, staged_arrivals
+
+    batch, table, progress = os.path.join(sf_small, "arrival_records.parquet"), f"{tmp_dir}/fact", f"{tmp_dir}/progress"
+    fact = build_fact(staged_arrivals(spark, [batch]))
+    filed = [r[0] for r in fact.where("date_file_added >= '2016'").groupBy("date_file_added").count().orderBy("date_file_added").limit(6).collect()]
+    first, last = dt.date.fromisoformat(filed[0]), dt.date.fromisoformat(filed[-1])
+    overwrite, written = jobs.overwrite_partitions, []
+
+    def failing(rows, *args, **kwargs):
+        if len(written) == 3:
+            raise OSError("stopped for the test")
+        overwrite(rows, *args, **kwargs)
+        written.append(rows.first()["date_file_added"])
+
+    monkeypatch.setattr(jobs, "overwrite_partitions", failing)
+    with pytest.raises(OSError):
+        jobs.backfill_fact_days_job(spark, [batch], first, last, table, progress, days_at_once=1)
+    assert written == filed[:3]
+    monkeypatch.setattr(jobs, "overwrite_partitions", lambda rows, *a, **k: (overwrite(rows, *a, **k), written.append(rows.first()["date_file_added"])))
+    report = jobs.backfill_fact_days_job(spark, [batch], first, last, table, progress, days_at_once=1)
+    assert written == filed and {r["status"] for r in report.collect()} == {"done"}
+    want = fact.where(F.col("date_file_added").isin(filed))
+    got = jobs.read_day_partitioned_fact(spark, table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_dir):
     from starmart.sources.sinks import overwrite_partitions
 
