@@ -1,65 +1,28 @@
-"""Bounded-memory summaries.
-
-Heavy hitters use the Misra-Gries summary (Misra and Gries, "Finding repeated elements", 1982),
-which is mergeable (Agarwal et al., "Mergeable summaries", PODS 2012): each task keeps at most
-``k`` counters while it streams its Arrow batches, and the per-task summaries are added together
-by key.  Every estimate undercounts by at most ``n / (k + 1)``, where ``n`` is the number of rows,
-so with ``k`` counters the error bound is known before the data is read.
-"""
+"""Bounded-memory summaries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir, ship_by_value
-
-# The summary runs in Python workers; ship this module's code with the task.
-ship_by_value(__name__)
-
-_NULL_TOKEN = "\u0000null"
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counters: dict[str, int] = {}
-    rows = 0
-    for batch in batches:
-        values = batch[column].astype(object).where(batch[column].notna(), _NULL_TOKEN)
-        rows += len(values)
-        for item, n in values.value_counts(sort=False).items():
-            counters[item] = counters.get(item, 0) + int(n)
-        if len(counters) > k:
-            # Subtract the (k+1)-th largest count from every counter and keep the positive ones.
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {item: n - cut for item, n in counters.items() if n > cut}
-    items = list(counters.items())
-    yield pd.DataFrame(
-        {
-            "item": [None if i == _NULL_TOKEN else i for i, _ in items] + [None],
-            "count": [n for _, n in items] + [0],
-            "rows": [0] * len(items) + [rows],
-            "is_total": [False] * len(items) + [True],
-        }
-    )
-
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> DataFrame:
     """``item, est_count`` for every value holding at least ``min_share`` of the rows, in one pass.
 
-    Every value at or above ``min_share`` is reported, and every reported value holds at least
-    ``min_share - 1/(k+1)`` of the rows.  Estimates are within ``n/(k+1)`` below the exact counts.
+    Each task keeps a summary of at most ``tracked`` values, and Spark merges the summaries.  Estimates are
+    within ``4 / tracked`` of the rows, so every value at or above ``min_share`` is reported, and every
+    reported value holds at least ``min_share - 8 / tracked`` of the rows.  NULL is a value, counted exactly.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    schema = "item string, count long, rows long, is_total boolean"
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        lambda it: _misra_gries(it, column, k), schema
+    error = 4 / tracked
+    most = math.ceil(1 / (min_share - 2 * error))
+    value = F.col(column).cast("string")
+    summary = df.select(value.alias("value")).agg(
+        F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count("*").alias("n"), F.count_if(F.col("value").isNull()).alias("n_nulls")
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-    merged = merged.checkpoint()
-    n = merged.where("is_total").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    floor = (min_share - 1.0 / (k + 1)) * n
-    items = merged.where(~F.col("is_total") & (F.col("est") > 0) & (F.col("est") >= F.lit(floor)))
-    return items.select(F.col("item"), F.col("est").cast("double").alias("est_count"))
+    named = F.filter(F.transform("top", lambda t: F.struct(t["item"].alias("item"), t["count"].alias("est"))), lambda t: t["item"].isNotNull())
+    nulls = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.col("n_nulls").alias("est")))
+    items = summary.select("n", F.explode(F.concat(named, nulls)).alias("found"))
+    enough = (F.col("found.est") > 0) & (F.col("found.est") >= (min_share - error) * F.col("n"))
+    return items.where(enough).select("found.item", F.col("found.est").cast("double").alias("est_count"))

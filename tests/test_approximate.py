@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.sketches import heavy_hitters
 from starmart.plans import approx, reports
 from starmart.plans.arrivals import fact_from_sources
 
@@ -52,6 +53,14 @@ def test_top_airlines_meet_thresholds(spark, fact):
         assert abs(e - exact[airline]) <= 0.001 * n
 
 
+def test_heavy_hitters_among_many_rare_values(spark):
+    value = F.when(F.col("id") % 10 == 0, "a").when(F.col("id") % 50 == 1, "b").when(F.col("id") % 20 == 2, None).otherwise(F.col("id").cast("string"))
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(spark.range(0, 200_000, 1, 8).select(value.alias("v")), "v", 0.01).collect()}
+    assert set(got) == {"a", "b", None} and got[None] == 10_000
+    assert abs(got["a"] - 20_000) <= 80 and abs(got["b"] - 4_000) <= 80
+    assert heavy_hitters(spark.range(0).select(F.lit("x").alias("v")), "v", 0.01).count() == 0
+
+
 def test_sample_is_reproducible_and_bounded(spark, fact):
     a = approx.sample_by_month(fact)
     b = approx.sample_by_month(fact)
