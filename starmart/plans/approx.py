@@ -2,7 +2,7 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the Greenwald-Khanna
 style summaries of ``percentile_approx``: both are fixed-size aggregation buffers that combine
-before the shuffle.  Heavy hitters use a mergeable Misra-Gries summary.
+before the shuffle.  Heavy hitters use a mergeable summary of bounded size.
 """
 
 from __future__ import annotations
