@@ -115,7 +115,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Index segments over every whole text of ``docs`` (``doc_id``, ``text``), for :func:`search_index`.
 
     A NULL or empty text has no terms and is never found.  Store the result when it serves several
-    searches.  One pass over the documents, without a shuffle.
+    searches; its rows hold megabytes, so see ``tables.stored``.  One pass over the documents, without a shuffle.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_segments, SEGMENT)
 
@@ -273,5 +273,5 @@ def search_index(index: DataFrame, items: DataFrame, k: int = RESULTS) -> DataFr
 
 def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten ``documents`` that match each ``benchmark`` item best."""
-    index = stored(build_index(read_table(spark, source_dir, "documents")), "search-index")
+    index = stored(build_index(read_table(spark, source_dir, "documents")), "search-index", large_rows=True)
     return search_index(index, read_table(spark, source_dir, "benchmark"))

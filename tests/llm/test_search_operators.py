@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import prefix_trie, ranked_search, vector_search
+from starmart.llm.tables import stored
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -59,6 +61,14 @@ def test_ranking_of_empty_tables(spark, documents):
         assert ranked_search.search_index(ranked_search.build_index(docs), asked).collect() == []
 
 
+def test_large_rows_are_stored_a_few_at_a_time(spark):
+    rows = spark.range(20, numPartitions=1).withColumn("value", F.expr("array_join(transform(sequence(1, 30000), i -> sha2(string(i + 30000 * id), 512)), '')"))
+    kept = stored(rows, "large-rows", large_rows=True)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in kept.inputFiles()]
+    assert sum(f.num_rows for f in files) == 20
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 6
+
+
 def test_weak_lists_are_not_decompressed():
     """With a high score to beat, only the rare term's list is read in full."""
     texts = ["common rare rare rare"] + ["common other words"] * 999
