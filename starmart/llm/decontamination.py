@@ -31,9 +31,8 @@ from starmart.llm.words import number_words, slices, split_words
 
 # A passage is two neighbouring blocks of this many words; passages overlap by one block.
 BLOCK = 16
-# Dimensions of the latent space, and about how many documents it is fitted on, chosen by hash.
+# Dimensions of the latent space.
 RANK = 64
-FIT_DOCUMENTS = 4_000
 MIN_COSINE = 0.45
 # Words in a row that make a passage a candidate by themselves.
 RUN = 8
@@ -158,8 +157,8 @@ def rarity(frequency: np.ndarray, n_texts: int) -> np.ndarray:
     return np.log((1 + n_texts) / (1 + frequency)) + 1e-3
 
 
-def word_weights(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
-    """The squared weight of every vocabulary word, and the number of texts.
+def word_weights(texts: DataFrame, items: Items) -> np.ndarray:
+    """The squared weight of every vocabulary word.
 
     A word weighs as much as it is rare among the texts or among the items, whichever is more: an item
     copied into many texts makes its words frequent there, but not among the items.
@@ -182,17 +181,16 @@ def word_weights(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
         frequency[word] = n
     n_texts = int(frequency[size])
     in_items = np.bincount([n for words in items.words for n in set(words)], minlength=size)
-    return np.maximum(rarity(frequency[:size], n_texts), rarity(in_items, len(items.words))) ** 2, n_texts
+    return np.maximum(rarity(frequency[:size], n_texts), rarity(in_items, len(items.words))) ** 2
 
 
-def latent_space(texts: DataFrame, items: Items, weights: np.ndarray, n_texts: int) -> np.ndarray:
+def latent_space(texts: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
     """The latent coordinates of every vocabulary word; a passage's are the sum over its words.
 
     Randomised singular value decomposition in one pass: the passages' matrix is multiplied by a random
     matrix of ``RANK`` columns, and the singular vectors of that sketch follow from its Gram matrix,
     which parallel tasks sum.  Each direction is scaled by its singular value, so that common words do
-    not make all passages alike.  Fitted on the items and on about ``FIT_DOCUMENTS`` documents; every
-    passage is projected and searched.
+    not make all passages alike.  Fitted on the items and on every passage of ``texts``.
     """
     vocabulary, size = items.vocabulary, len(items.vocabulary)
     sketch = np.random.default_rng(7).standard_normal((size, RANK)) * weights[:, None]
@@ -209,9 +207,8 @@ def latent_space(texts: DataFrame, items: Items, weights: np.ndarray, n_texts: i
                 total += gram(*word_numbers(part.column("text"), vocabulary))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(RANK * RANK)), pa.array(total.ravel())], ["cell", "value"])
 
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(min(1.0, FIT_DOCUMENTS / max(1, n_texts)) * 1_000_003) + 1
     total = gram(items.numbers, items.offsets)
-    for cell, value in texts.where(chosen).mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect():
+    for cell, value in texts.mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect():
         total[divmod(cell, RANK)] += value
     squares, directions = np.linalg.eigh(total)
     # The mean is added so that directions with hardly any passages do not drown the others in noise.
@@ -249,8 +246,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
-    weights, n_texts = word_weights(texts.select("text"), items)
-    word_vectors = latent_space(texts.select("text"), items, weights, n_texts)
+    weights = word_weights(texts.select("text"), items)
+    word_vectors = latent_space(texts.select("text"), items, weights)
     sums, item_of, _ = passages(items.numbers, items.offsets, word_vectors)
     targets = _unit(sums).T.copy()
     vocabulary, arrow_schema = items.vocabulary, to_arrow_schema(StructType.fromDDL(schema))

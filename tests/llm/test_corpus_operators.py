@@ -6,6 +6,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import decontamination, language_model, suffix_array, tool_calls, toxicity
@@ -93,6 +95,17 @@ def test_language_model_scores_match_plain_counts(documents, monkeypatch):
     assert language_model.score_documents(documents(["x"]).where("false")).count() == 0
 
 
+def test_latent_space_is_fitted_on_every_passage(spark):
+    items = decontamination.Items([1], ["red green blue yellow"])
+
+    def size(n):
+        texts = spark.range(n).select(F.concat(F.element_at(F.split(F.lit("red green blue yellow"), " "), (F.col("id") % 4 + 1).cast("int")), F.lit(" x"), "id").alias("text"))
+        return np.linalg.norm(decontamination.latent_space(texts, items, np.ones(4)))
+
+    # Coordinates are divided by singular values, whose squares grow with the passages.
+    assert size(8_000) / size(16_000) == pytest.approx(math.sqrt(2), rel=0.01)
+
+
 def test_benchmark_leaks_copies_and_rewordings(spark, documents):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(4000)]
