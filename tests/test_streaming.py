@@ -51,3 +51,13 @@ def test_stream_stage_fact_counts_and_dedupe_survive_restart(spark, tmp_dir):
     assert first.count() == 35 and first.where("dtadfile <> '20160101'").count() == 0
     nulls = {r["column_name"]: (r["n_rows"], r["n_null"]) for r in streaming.null_totals(spark, runs["nulls"][1]).collect()}
     assert nulls["cicid"] == (70, 0) and nulls["depdate"] == (70, 35) and nulls["occup"] == (70, 70)
+
+
+def test_deduplication_keeps_its_state_on_disk(spark, tmp_dir):
+    _rows(spark, 0, 4).write.parquet(f"{tmp_dir}/landing/part_0")
+    before = spark.conf.get(streaming.STATE_PROVIDER)
+    streaming.stream_dedupe(spark, [streaming.LandingFolder(f"{tmp_dir}/landing/*", RAW_ARRIVALS_SCHEMA)], f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    with open(f"{tmp_dir}/ckpt/offsets/0") as progress:
+        assert streaming.ON_DISK in progress.read()
+    assert spark.conf.get(streaming.STATE_PROVIDER) == before
+    assert streaming.deduped_records(spark, f"{tmp_dir}/out").count() == 4
