@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from pyspark.sql.window import Window
 
 from starmart.functions.missing import is_missing
+from starmart.operators.columns import row_digest
 
 TOP_K = 20
 PREVIEW_ROWS = 10
@@ -45,10 +46,10 @@ def shape(df: DataFrame) -> DataFrame:
 def duplicates(df: DataFrame) -> DataFrame:
     """``n_rows, n_distinct, n_duplicates`` over whole rows; NULL equals NULL.
 
-    Grouping (rather than ``count(DISTINCT ...)``) keeps rows that hold NULLs, and the partial
-    aggregation before the shuffle collapses repeated rows where they are read.
+    Rows are told apart by a digest, so that no whole row is shuffled, and the partial aggregation
+    before the shuffle collapses repeated rows where they are read.
     """
-    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     totals = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -24,10 +24,10 @@ def write_clustered(df: DataFrame, path: str, key: str | None, num_files: int, b
     By default rows are hash-partitioned by the key, so all rows of one key land in one file.
     ``balanced`` range-partitions by (key, row hash) instead: keys stay contiguous and in order
     across files, while a key holding a large share of the rows is spread over several writer
-    tasks rather than one.  Without a key, rows are spread round-robin.
+    tasks rather than one.  Without a key, rows are written where they are read, with no shuffle.
     """
     if key is None:
-        clustered = df.repartition(num_files)
+        clustered = df.coalesce(num_files)
     elif balanced:
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         clustered = df.repartitionByRange(num_files, F.col(key), spread)

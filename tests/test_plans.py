@@ -1,9 +1,13 @@
 """Physical plans: builders do not shuffle, lookups broadcast, filters reach the scan, no Python."""
 
+from starmart.operators import profiling
 from starmart.plans import arrivals, dimensions, star
+from starmart.sources.published import _changed_keys
+from starmart.sources.sinks import write_clustered
 from starmart.plans.jobs import _filed_on
 from starmart.plans.arrivals import read_arrival_batches, arrival_batch_paths
 import datetime as dt
+import re
 
 
 def _plan(df) -> str:
@@ -79,3 +83,20 @@ def test_report_aggregates_combine_before_the_shuffle(spark, sf_small):
         assert partial, "expected a partial aggregate"
         tree = plan.split("\n\n")[0]
         assert tree.count("HashAggregate") >= 2
+
+
+def test_rows_are_compared_without_shuffling_them(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, "a", None), (1, None, "a"), (2, "a", None)], "k int, x string, y string")
+    counts = profiling.duplicates(rows)
+    assert "hashpartitioning(" in _plan(counts) and not re.search(r"hashpartitioning\([^)]*\b[xy]#", _plan(counts))
+    assert tuple(counts.first()) == (4, 3, 1)
+    changed = _changed_keys(rows, spark.createDataFrame(rows.collect()[1:], rows.schema), "k")
+    assert "hashpartitioning(" in _plan(changed) and not re.search(r"hashpartitioning\([^)]*\b[xy]#", _plan(changed))
+    assert [r[0] for r in changed.collect()] == [1]  # a repeat is gone
+    assert _changed_keys(rows, rows, "k").isEmpty()
+
+
+def test_rows_without_a_key_are_written_where_they_are_read(spark, tmp_dir):
+    write_clustered(spark.range(0, 100, numPartitions=3), tmp_dir, None, 20)
+    assert spark.read.parquet(tmp_dir).count() == 100
+    assert len(spark.read.parquet(tmp_dir).inputFiles()) == 3
