@@ -4,7 +4,7 @@ Every document is cut into pieces so that equal strings of ``LENGTH`` bytes star
 keys: a start's key is the smallest hash among the byte windows within the string that begins there.
 Strings with different keys cannot be equal, so the suffixes of each shard of keys are sorted on their
 own.  A piece whose key occurs once has no partner, and equal pieces are sorted once, as the
-earliest of them.
+earliest of them.  Where that leaves a key one piece, there is nothing to compare it with.
 
 A shard's suffixes are sorted by a difference-cover algorithm: triples at two of every three positions
 are sorted and named, the string of names is sorted in the same way, and the remaining suffixes are
@@ -269,11 +269,14 @@ def repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     pieces = texts.mapInArrow(_piece_rows, f"key long, digest long, doc {doc_type}, mark long, start int, n int, copies byte").repartition(parts, "key")
     size = F.sum(F.col("n") + LENGTH)
     whole = F.max(F.hash("digest", "doc", "mark", "start")).isNotNull()
-    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c"), (size > SHARD_BYTES // 8).alias("hot"), whole.alias("whole")).where("c > 1 AND whole").select("key", "hot")
+    differ = (F.min("digest") != F.max("digest")) | (F.max("copies") > 1)
+    shared = pieces.groupBy("key").agg(F.sum("copies").alias("c"), (size > SHARD_BYTES // 8).alias("hot"), differ.alias("differ"), whole.alias("whole"))
+    shared = shared.where("c > 1 AND whole").select("key", "hot", "differ")
     candidates = stored(pieces.join(shared.hint("shuffle_hash"), "key"), "repeat-candidates").drop("copies")
 
     place = lambda *more: F.min(F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "start", *more)).alias("p")
-    earliest = candidates.groupBy("key", "digest", "hot").agg(place("n")).select("key", "hot", "p.doc", "p.mark", "p.start", "p.n")
+    earliest = candidates.groupBy("key", "digest", "hot", "differ").agg(place("n")).select("key", "hot", "differ", "p.doc", "p.mark", "p.start", "p.n")
+    alone, earliest = earliest.where("not differ"), earliest.where("differ")
     sizes = dict(earliest.groupBy("hot").agg(size).collect())
 
     def with_bytes(some: DataFrame, rows: Callable, schema: str) -> DataFrame:
@@ -284,6 +287,7 @@ def repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     cut = with_bytes(earliest.where("not hot"), _cut_out, "n int, piece binary")
     shard = F.pmod(F.xxhash64("key"), F.lit(max(parts, -(-sizes.get(False, 0) // SHARD_BYTES)))).alias("shard")
     firsts = cut.groupBy(shard).applyInPandas(_first_runs, f"doc {doc_type}, mark long, start int, n int")
+    firsts = firsts.unionByName(alone.select("doc", "mark", "start", "n"))
     if True in sizes:
         strings = with_bytes(earliest.where("hot"), lambda batches: _string_rows(_cut_out(batches)), "string long")
         single = strings.groupBy("key", "string").agg(place()).select("p.doc", "p.mark", "p.start", F.lit(1).alias("n"))

@@ -64,6 +64,16 @@ def test_passage_in_many_documents_is_split_among_tasks(documents, monkeypatch):
     assert [got[i] for i in range(len(texts))] == _cut(texts)
 
 
+def test_copies_of_one_passage_are_not_sorted(documents, monkeypatch):
+    def refuse(shard):
+        raise AssertionError("nothing differs, so there is nothing to sort")
+
+    monkeypatch.setattr(suffix_array, "_first_runs", refuse)
+    text = "".join(random.Random(11).choices("abcdefghij", k=400))
+    got = {r["doc_id"]: bytes(r["kept_bytes"]) for r in suffix_array.cut_repeats(documents([text] * 3)).collect()}
+    assert got == {0: text.encode(), 1: b"", 2: b""}
+
+
 def _scores(texts, order=3):
     words = [(t or "").split() for t in texts]
     grams = lambda w: Counter(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
