@@ -61,10 +61,11 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def block_keys(table: pa.Table, order: int, shards: int) -> pa.Table:
-    """The distinct n-grams of a block with their counts, one row per length and shard."""
-    rows = []
-    for n, hashes in enumerate(ngram_hashes(table.column("text").combine_chunks(), order)[0], 1):
+def block_keys(table: pa.Table, lengths: range, shards: int) -> pa.Table:
+    """The distinct n-grams of a block that have these lengths, with their counts, one row per length and shard."""
+    rows, found = [], ngram_hashes(table.column("text").combine_chunks(), lengths[-1])[0]
+    for n in lengths:
+        hashes = found[n - 1]
         keys, counts = np.unique(hashes, return_counts=True)
         edges = np.searchsorted(keys, np.array([(s << HASH_BITS) // shards for s in range(shards)], np.uint64)).tolist() + [len(keys)]
         rows += [
@@ -123,9 +124,16 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = max(1, -(-size // BLOCK_BYTES)), max(8, -(-size * order // (6 * SHARD_KEYS)))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)))
-    keys = texts.groupBy("block").applyInArrow(lambda t: block_keys(t, order, shards), "block long, n int, shard long, keys binary, counts binary")
-    totals = keys.groupBy("n", "shard").applyInArrow(shard_totals, "block long, n int, shard long, totals binary")
-    totals = stored(totals, "ngram-counts")
+
+    def count(lengths: range) -> DataFrame:
+        keys = texts.groupBy("block").applyInArrow(lambda t: block_keys(t, lengths, shards), "block long, n int, shard long, keys binary, counts binary")
+        totals = keys.groupBy("n", "shard").applyInArrow(shard_totals, "block long, n int, shard long, totals binary")
+        return stored(totals, "ngram-counts")
+
+    # About half of all n-grams have the full length.  Counted by themselves, they never lie on disk with the others.
+    totals = count(range(order, order + 1))
+    if order > 1:
+        totals = totals.unionByName(count(range(1, order)))
     words = texts.agg(F.sum(F.size(F.array_remove(F.split("text", r"\s+"), "")))).first()[0] or 0
     schema = T.StructType([T.StructField("doc", texts.schema["doc"].dataType), T.StructField("n_words", T.LongType()), T.StructField("log_score", T.DoubleType())])
     scored = texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(lambda t, c: score_block(t, c, order, words), schema)

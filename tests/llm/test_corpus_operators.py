@@ -105,6 +105,13 @@ def test_language_model_scores_match_plain_counts(documents, monkeypatch):
     assert language_model.score_documents(documents(["x"]).where("false")).count() == 0
 
 
+def test_longest_ngrams_are_counted_by_themselves(documents, monkeypatch):
+    tables, store = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda *args: tables.append(store(*args)) or tables[-1])
+    language_model.score_documents(documents(["the cat is a cat", "the cat is here"]))
+    assert sorted(sorted({r["n"] for r in t.collect()}) for t in tables) == [[1, 2], [3]]
+
+
 def test_latent_space_is_fitted_on_every_passage(spark):
     items = decontamination.Items([1], ["red green blue yellow"])
 
