@@ -1,11 +1,14 @@
 """Physical plans: builders do not shuffle, lookups broadcast, filters reach the scan, no Python."""
 
+from pyspark.sql import functions as F
+
 from starmart.operators import profiling
 from starmart.plans import arrivals, dimensions, star
 from starmart.sources.published import _changed_keys
 from starmart.sources.sinks import write_clustered
 from starmart.plans.jobs import _filed_on
 from starmart.plans.arrivals import read_arrival_batches, arrival_batch_paths
+from starmart.plans.history import version_periods
 import datetime as dt
 import re
 
@@ -100,3 +103,10 @@ def test_rows_without_a_key_are_written_where_they_are_read(spark, tmp_dir):
     write_clustered(spark.range(0, 100, numPartitions=3), tmp_dir, None, 20)
     assert spark.read.parquet(tmp_dir).count() == 100
     assert len(spark.read.parquet(tmp_dir).inputFiles()) == 3
+
+
+def test_version_periods_come_in_ranges_without_a_further_shuffle(spark):
+    text = F.col("id").cast("string")
+    fact = spark.range(10).select(F.col("id").cast("int").alias("ID"), text.alias("date_file_added"), text.alias("departure_date"))
+    plan = _plan(version_periods(fact))
+    assert plan.count("hashpartitioning(") == 1 and plan.count("rangepartitioning(") == 1
