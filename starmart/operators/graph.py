@@ -20,15 +20,18 @@ def star_edges(members: DataFrame, node: str, group: str, hot_group_size: int =
     """Link every member of a group to the group's smallest node: ``(src, dst)`` with ``src > dst``.
 
     This connects the group with one edge per member instead of one per pair.  Roots come from
-    one grouped minimum (combined before the shuffle).  Joining members back to their root would
+    one grouped minimum (combined before the shuffle); groups of a single node have no edges and are
+    left out.  Joining members back to their root would
     send a group holding a large share of the rows to one task, so groups above
-    ``hot_group_size`` are split off: their roots (at most rows / ``hot_group_size`` of them) are
+    ``hot_group_size`` rows are split off: their roots (at most rows / ``hot_group_size`` of them) are
     broadcast and their members join in place, while all other groups use an ordinary shuffle join.
+    A member that is listed several times has its edge as often.
     """
     pairs = members.select(F.col(node).alias("src"), F.col(group).alias("_g")).where(
         F.col("src").isNotNull() & F.col("_g").isNotNull()
-    ).distinct()
-    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_size")).persist()
+    )
+    roots = pairs.groupBy("_g").agg(F.min("src").alias("dst"), F.max("src").alias("_last"), F.count(F.lit(1)).alias("_size"))
+    roots = roots.where(F.col("dst") < F.col("_last")).drop("_last").persist()
     hot = roots.where(F.col("_size") > hot_group_size).select("_g", "dst")
     if hot.limit(1).count() == 0:
         linked = pairs.join(roots.select("_g", "dst"), "_g")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starmart.operators import profiling
+from starmart.operators.graph import star_edges
 from starmart.plans import arrivals, dimensions, star
 from starmart.sources.published import _changed_keys
 from starmart.sources.sinks import write_clustered
@@ -110,3 +111,10 @@ def test_version_periods_come_in_ranges_without_a_further_shuffle(spark):
     fact = spark.range(10).select(F.col("id").cast("int").alias("ID"), text.alias("date_file_added"), text.alias("departure_date"))
     plan = _plan(version_periods(fact))
     assert plan.count("hashpartitioning(") == 1 and plan.count("rangepartitioning(") == 1
+
+
+def test_group_members_are_not_shuffled_to_drop_repeats(spark):
+    members = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "b"), (3, "b")], "id int, g string")
+    edges = star_edges(members, "id", "g")
+    assert "hashpartitioning(_g#" in _plan(edges) and "hashpartitioning(src#" not in _plan(edges)
+    assert {tuple(r) for r in edges.collect()} == {(2, 1)}
