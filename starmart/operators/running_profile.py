@@ -1,7 +1,8 @@
 """A table's profile kept current as batches come in, without reading earlier batches again.
 
-Each batch is read once and leaves three partial results: figures and sketches per column, counts per
-text value, and counts per distinct row.  Partial results of any batches add up to the profile of all
+Each batch leaves three partial results: figures and sketches per column, counts per text value, and
+the distinct rows.  Each of them reads the batch where it is stored, as a copy kept in memory would take
+more room than its files.  Partial results of any batches add up to the profile of all
 their rows.  A batch's partial results replace those of an earlier attempt, and count only once all
 three are stored, so a stopped load is simply run again.
 """
@@ -52,20 +53,16 @@ def add_batches(rows: DataFrame, profile_dir: str) -> None:
     profile already holds are replaced.
     """
     fields = [f for f in rows.schema.fields if f.name != BATCH]
-    rows = rows.persist()
-    try:
-        one = rows.groupBy(BATCH).agg(F.array(*[_column_figures(f, F.col(f"`{f.name}`")) for f in fields]).alias("_columns"))
-        texts = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").alias("value")) for f in fields if isinstance(f.dataType, StringType)]
-        if texts:
-            values = rows.select(BATCH, F.inline(F.array(*texts))).groupBy(BATCH, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-            overwrite_partitions(values, f"{profile_dir}/values", [BATCH])
-        # Equal rows have equal text; the digest keeps one short value for each.
-        packed = F.to_json(F.struct(*[F.col(f"`{f.name}`").alias(f"_{i}") for i, f in enumerate(fields)]))
-        overwrite_partitions(rows.select(BATCH, F.unhex(F.sha2(packed, 256)).alias("row")).distinct(), f"{profile_dir}/rows", [BATCH])
-        # Written last: a batch without its columns does not count.
-        overwrite_partitions(one.select(BATCH, F.posexplode("_columns").alias("position", "_c")).select(BATCH, "position", "_c.*"), f"{profile_dir}/columns", [BATCH])
-    finally:
-        rows.unpersist()
+    one = rows.groupBy(BATCH).agg(F.array(*[_column_figures(f, F.col(f"`{f.name}`")) for f in fields]).alias("_columns"))
+    texts = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").alias("value")) for f in fields if isinstance(f.dataType, StringType)]
+    if texts:
+        values = rows.select(BATCH, F.inline(F.array(*texts))).groupBy(BATCH, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        overwrite_partitions(values, f"{profile_dir}/values", [BATCH])
+    # Equal rows have equal text; the digest keeps one short value for each.
+    packed = F.to_json(F.struct(*[F.col(f"`{f.name}`").alias(f"_{i}") for i, f in enumerate(fields)]))
+    overwrite_partitions(rows.select(BATCH, F.unhex(F.sha2(packed, 256)).alias("row")).distinct(), f"{profile_dir}/rows", [BATCH])
+    # Written last: a batch without its columns does not count.
+    overwrite_partitions(one.select(BATCH, F.posexplode("_columns").alias("position", "_c")).select(BATCH, "position", "_c.*"), f"{profile_dir}/columns", [BATCH])
 
 
 def stored_batches(spark: SparkSession, profile_dir: str) -> DataFrame:

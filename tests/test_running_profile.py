@@ -44,3 +44,12 @@ def test_batches_add_up_to_the_whole_profile(spark, tmp_dir):
                 assert places and places[0] - n / 100 <= math.ceil(n / 2) <= places[-1] + n / 100
     latest = read_profile(spark, tmp_dir)
     assert {r["batch"] for r in latest.select("batch").distinct().collect()} == {2}
+
+
+def test_batches_are_read_where_they_are_stored(spark, tmp_dir, monkeypatch):
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "batch int, s string")
+    kept = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(table), name, lambda df, *level: kept.append(df) or df)
+    add_batches(table, tmp_dir)
+    assert not kept and stored_batches(spark, tmp_dir).count() == 2
