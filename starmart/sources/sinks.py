@@ -41,17 +41,18 @@ def write_single_file(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def write_csv_exact(df: DataFrame, path: str) -> None:
+def write_csv_exact(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Replace the folder with comma-separated text, a header in each file, from which every value can be read.
 
     A field with a comma, quote or line break stands in double quotes, and a quote inside it is doubled.
     A backslash is an ordinary character.  NULL is an empty field, empty text an empty field in quotes.
-    Such text has no blank lines, so a table needs two columns at least.  ``readers.read_csv_exact`` reads it.
+    Such text has no blank lines, so a table needs two columns at least.  ``readers.read_csv_exact`` reads it,
+    each file in one task, so no file holds more than ``rows_per_file`` rows.
     """
     if len(df.columns) < 2:
         raise ValueError("a table of one column would turn NULL into a blank line, which readers skip")
     writer = df.write.mode("overwrite").options(header=True, escape='"', nullValue="", emptyValue='""', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], gather: bool = True) -> None:

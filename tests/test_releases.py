@@ -72,6 +72,17 @@ def test_delivered_text_reads_back_equal(spark, tmp_dir):
         write_csv_exact(table.select("s"), f"{tmp_dir}/one")
 
 
+def test_delivered_text_is_cut_into_files_of_bounded_size(spark, tmp_dir):
+    table = spark.range(10).select("id", F.col("id").cast("string").alias("s")).coalesce(1)
+    write_csv_exact(table, f"{tmp_dir}/t", rows_per_file=4)
+    sizes = []
+    for name in glob.glob(f"{tmp_dir}/t/*.csv"):
+        with open(name, newline="") as file:
+            sizes.append(len(list(csv.reader(file))) - 1)
+    assert sorted(sizes) == [2, 4, 4]
+    assert sorted(map(tuple, read_csv_exact(spark, f"{tmp_dir}/t", table.schema).collect())) == [(i, str(i)) for i in range(10)]
+
+
 def test_delivery_report_and_check(spark, tmp_dir, monkeypatch):
     table = spark.createDataFrame([(1, "", "ab"), (2, None, "é"), (2, None, "é")], "n int, s string, t string")
     report = delivery.deliver_csv_job(spark, {"one": table, "none": table.limit(0)}, tmp_dir)
