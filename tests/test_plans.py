@@ -113,6 +113,14 @@ def test_version_periods_come_in_ranges_without_a_further_shuffle(spark):
     assert plan.count("hashpartitioning(") == 1 and plan.count("rangepartitioning(") == 1
 
 
+def test_versions_of_gathered_records_are_sorted_once(spark):
+    text = F.col("id").cast("string")
+    fact = spark.range(10).select(F.col("id").cast("int").alias("ID"), text.alias("date_file_added"), text.alias("departure_date"))
+    for rows in (fact.repartitionByRange("ID"), fact.repartition("ID")):
+        tree = _plan(version_periods(rows, gathered=True)).split("\n\n")[0]
+        assert len(re.findall(r"\bExchange\b", tree)) == 1 and len(re.findall(r"\bSort\b", tree)) == 1
+
+
 def test_group_members_are_not_shuffled_to_drop_repeats(spark):
     members = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "b"), (3, "b")], "id int, g string")
     edges = star_edges(members, "id", "g")
