@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators import quality
 from starmart.plans.jobs import MART_LAYOUT, RawSources, read_raw, write_layout
@@ -71,14 +72,14 @@ def live_release(spark: SparkSession, mart_dir: str) -> str:
     return current_path(spark, mart_dir)
 
 
-def read_released(spark: SparkSession, release: str, table_name: str) -> DataFrame:
-    """One mart table of a release."""
-    return read_parquet(spark, f"{release}/tables/{table_name}")
+def read_released(spark: SparkSession, release: str, table_name: str, columns: StructType | None = None) -> DataFrame:
+    """One mart table of a release.  Its files are opened at once to find their columns, unless ``columns`` names them."""
+    return read_parquet(spark, f"{release}/tables/{table_name}", schema=columns)
 
 
-def read_quarantine(spark: SparkSession, release: str, table_name: str) -> DataFrame:
-    """Rows that a release kept out of a mart table, with the names of their NULL columns."""
-    return read_parquet(spark, f"{release}/quarantine/{table_name}")
+def read_quarantine(spark: SparkSession, release: str, table_name: str, columns: StructType | None = None) -> DataFrame:
+    """Rows that a release kept out of a mart table, with the names of their NULL columns; ``columns`` is as in ``read_released``."""
+    return read_parquet(spark, f"{release}/quarantine/{table_name}", schema=columns)
 
 
 def restore_previous_release(spark: SparkSession, mart_dir: str) -> str:
@@ -95,8 +96,8 @@ def release_report(spark: SparkSession, mart_dir: str) -> DataFrame:
     """``table_name, n_rows, n_quarantined`` of the live release, counted in the stored files."""
     release, counts = live_release(spark, mart_dir), None
     n, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
-    for name in MART_LAYOUT:
-        live = read_released(spark, release, name).agg(n.alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows", none.alias("n_quarantined"))
-        held = read_quarantine(spark, release, name).agg(n.alias("n")).select(F.lit(name), none, "n")
+    for name, (_, _, columns, *_) in MART_LAYOUT.items():
+        live = read_released(spark, release, name, columns).agg(n.alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows", none.alias("n_quarantined"))
+        held = read_quarantine(spark, release, name, columns).agg(n.alias("n")).select(F.lit(name), none, "n")
         counts = live.union(held) if counts is None else counts.union(live).union(held)
     return counts.groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_quarantined").alias("n_quarantined"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.quality import ContractViolation
 from starmart.plans import delivery, jobs, releases
+from starmart.sources.published import make_current, write_version
 from starmart.sources.readers import read_csv_exact
-from starmart.sources.sinks import write_csv_exact
+from starmart.sources.sinks import write_csv_exact, write_overwrite
 
 
 def test_release_goes_live_whole_or_not_at_all(spark, sf_small, tmp_dir):
@@ -50,6 +51,22 @@ def test_release_goes_live_whole_or_not_at_all(spark, sf_small, tmp_dir):
     assert sorted(map(tuple, releases.release_report(spark, mart).collect())) == first
 
 
+def test_a_report_opens_no_file_before_it_is_read(spark, tmp_dir):
+    def write(folder):
+        for n, (name, (_, _, columns, *_)) in enumerate(jobs.MART_LAYOUT.items()):
+            row = spark.createDataFrame([[None] * len(columns)], columns)
+            write_overwrite(spark.range(n).join(row).drop("id"), f"{folder}/tables/{name}")
+            write_overwrite(row.withColumn(releases.NULL_COLUMNS, F.array(F.lit("all"))), f"{folder}/quarantine/{name}")
+
+    make_current(spark, tmp_dir, write_version(spark, tmp_dir, write))
+    group = f"report of {tmp_dir}"
+    spark.sparkContext.setJobGroup(group, group)
+    report = releases.release_report(spark, tmp_dir)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    assert sorted(map(tuple, report.collect())) == sorted((name, n, 1) for n, name in enumerate(jobs.MART_LAYOUT))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 AWKWARD = [None, "", "a,b", 'say "x"', '"', '""', "back\\", '\\"', "\\", "x\ny", "x\ry", "x\r\ny", "\n", "  both  ", "\t", "#c", "NULL", "\\N", "\x00", "é 東", "null", "'", "1"]
 
 
